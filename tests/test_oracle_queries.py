@@ -1,0 +1,27 @@
+"""Queries compared with their reference SQL run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from helpers import assert_same_rows, duck
+from pulsemart.plans import jobs
+from pulsemart.plans.reference_sql import available, reference_sql
+
+# Queries whose reference SQL fixes every value (ties broken the same way).
+EXACT = [name for name in available() if name not in {"dedupe_readings"}]
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    expected = duck(sf001).execute(reference_sql(name)).fetchall()
+    assert_same_rows(df.collect(), expected, label=name)
+
+
+def test_dedupe_readings_matches_on_keys_and_counts(spark, sf001):
+    df = jobs.dedupe_readings(spark, sf001)
+    cols = ["user_id", "timestamp", "extracted_at", "copies"]
+    expected = duck(sf001).execute(
+        f"SELECT {', '.join(cols)} FROM ({reference_sql('dedupe_readings')})").fetchall()
+    assert_same_rows(df.select(*cols).collect(), expected, label="dedupe_readings")
