@@ -68,7 +68,7 @@ fact AS (
     SELECT user_key, activity_key, event_date, strftime(event_datetime, '%H:%M:%S') AS event_time,
            event_datetime, heart_rate,
            LAG(heart_rate) OVER (PARTITION BY user_key, activity_id, latitude, longitude, event_date
-                                 ORDER BY epoch, heart_rate) AS previous_heart_rate,
+                                 ORDER BY epoch, heart_rate NULLS FIRST) AS previous_heart_rate,
            MAX(heart_rate) OVER ex AS max_heart_rate,
            MIN(heart_rate) OVER ex AS min_heart_rate,
            CASE WHEN COUNT(heart_rate) OVER ex > 0 THEN

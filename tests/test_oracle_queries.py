@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from helpers import assert_same_rows, duck
-from pulsemart.plans import jobs
+from pulsemart.plans import check_jobs, jobs
 from pulsemart.plans.reference_sql import available, reference_sql
 
 # Queries whose reference SQL fixes every value (ties broken the same way).
 EXACT = [name for name in available() if name not in {"dedupe_readings"}]
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(check_jobs, name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    expected = duck(sf001).execute(reference_sql(name)).fetchall()
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    df = job(name)(spark, path)
+    expected = duck(path).execute(reference_sql(name)).fetchall()
     assert_same_rows(df.collect(), expected, label=name)
 
 
