@@ -14,6 +14,7 @@ from pulsemart.operators.calendar import dim_dates, dim_times
 from pulsemart.plans import analytics, serving, staging
 from pulsemart.plans.pipeline import Warehouse
 from pulsemart.session import new_run_dir
+from pulsemart.sources import changelog, files, messages
 from pulsemart.sources.tables import materialize, write_clustered
 
 #: Extract-time cursor used by the partial-refresh and late-day jobs.
@@ -158,3 +159,27 @@ def build_fact_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_event_dates(fact: DataFrame) -> DataFrame:
     """Distinct event dates of a fact (used to scope partial refreshes)."""
     return fact.select("event_date").distinct().where(F.col("event_date").isNotNull())
+
+
+# --- sources and sinks ---------------------------------------------------------------------------
+
+def decode_messages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed readings decoded from the device topic's stored messages."""
+    return messages.decode_messages(Warehouse(spark, raw_dir).raw.hr_messages)
+
+
+def encode_messages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Device-topic messages encoded from raw readings."""
+    return messages.encode_messages(Warehouse(spark, raw_dir).raw.hr_raw)
+
+
+def export_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the activity dimension as headed CSV files and read them back."""
+    dim = Warehouse(spark, raw_dir).dim_activities
+    return files.export_csv(dim, new_run_dir(spark, "dim_activities_csv"))
+
+
+def snapshot_to_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Change log of users derived from consecutive nightly copies."""
+    changes = changelog.snapshot_changes(Warehouse(spark, raw_dir).raw.user_snapshots)
+    return changelog.append_change_log(spark, changes, new_run_dir(spark, "user_change_log"))

@@ -4,7 +4,8 @@ Each ``sql/<query>.sql`` file states one query's result in plain SQL (DuckDB
 dialect) over the raw tables registered as views under their own names. The
 shared layers (staged tables, dimensions, fact, star view) live in
 ``sql/warehouse_layers.sql`` and are prepended as common table expressions;
-a query file that starts with a comma adds common table expressions of its own.
+a query file that starts with a comma adds common table expressions of its own,
+and one that starts with ``WITH`` stands alone.
 """
 
 from __future__ import annotations
@@ -24,4 +25,6 @@ def reference_sql(name: str) -> str:
     """Self-contained SQL for query ``name``."""
     layers = (_SQL / "warehouse_layers.sql").read_text()
     body = (_SQL / f"{name}.sql").read_text()
+    if body.lstrip().upper().startswith("WITH "):
+        return body
     return f"WITH {layers}\n{body}"
