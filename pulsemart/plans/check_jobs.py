@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulsemart.operators import quality as q
 from pulsemart.operators.calendar import DIM_TIMES_COLUMNS
 from pulsemart.plans import checks, suites
+from pulsemart.plans.incremental import quality_suite
 from pulsemart.plans.pipeline import Warehouse
 from pulsemart.plans.serving import DIM_ACTIVITIES_COLUMNS, DIM_USERS_COLUMNS, FACT_COLUMNS
 from pulsemart.sources.raw import (
@@ -81,26 +82,8 @@ def dim_dates_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def full_suite(wh: Warehouse) -> DataFrame:
     """All 192 declared assertions: ``table_name``, ``check_name``, ``failures``."""
-    raw = wh.raw
-    reports = [
-        q.quality_report(raw.hr_raw, suites.raw_readings_checks(), "hr_raw"),
-        q.quality_report(raw.user_changes,
-                         suites.user_changes_checks(raw.country_codes, with_columns_match=True),
-                         "user_changes"),
-        q.quality_report(raw.activity_changes, suites.activity_changes_checks(), "activity_changes"),
-        suites.staging_report(wh.staged_readings, wh.staged_users, wh.staged_activities)
-        .select(F.lit("staging").alias("table_name"), "check_name", "failures"),
-        q.quality_report(wh.dim_dates, suites.dim_dates_checks(), "dim_dates"),
-        q.quality_report(wh.dim_times, suites.dim_times_checks(), "dim_times"),
-        q.quality_report(wh.dim_users, suites.dim_users_checks(), "dim_users"),
-        q.quality_report(wh.dim_activities, suites.dim_activities_checks(), "dim_activities"),
-        q.quality_report(wh.fact, suites.fact_checks(wh.dim_users, wh.dim_activities,
-                                                     wh.dim_dates, wh.dim_times), "fct_heart_rates"),
-        q.quality_report(raw.country_codes, suites.seed_checks(), "country_codes"),
-        suites.one_off_report(raw.hr_raw, wh.staged_readings, raw.user_changes, raw.country_codes)
-        .select(F.lit("one_off").alias("table_name"), "check_name", "failures"),
-    ]
-    return q.union_reports(reports)
+    return quality_suite(wh.raw, wh.staged_readings, wh.staged_users, wh.staged_activities,
+                         wh.dim_users, wh.dim_activities, wh.dim_dates, wh.dim_times, wh.fact)
 
 
 def quality_suite_report(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.operators.calendar import dim_dates, dim_times
-from pulsemart.plans import analytics, serving, staging
+from pulsemart.operators.incremental import filter_new_rows, high_water_mark
+from pulsemart.plans import analytics, incremental, serving, staging
 from pulsemart.plans.pipeline import Warehouse
 from pulsemart.session import new_run_dir
 from pulsemart.sources import changelog, files, messages
@@ -183,3 +184,47 @@ def snapshot_to_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Change log of users derived from consecutive nightly copies."""
     changes = changelog.snapshot_changes(Warehouse(spark, raw_dir).raw.user_snapshots)
     return changelog.append_change_log(spark, changes, new_run_dir(spark, "user_change_log"))
+
+
+# --- incremental maintenance and publishing --------------------------------------------------------
+
+def merge_user_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the user dimension on one night's changes, then merge the next night's in place."""
+    wh = Warehouse(spark, raw_dir)
+    run = new_run_dir(spark, "dim_users_merge")
+    stg, dim_path = f"{run}/stg_users", f"{run}/dim_users"
+    cursor = F.lit(DEFAULT_CURSOR).cast("timestamp_ntz")
+    first = staging.load_staged(spark, wh.staged_users.where(F.col("extracted_at") <= cursor), stg)
+    incremental.write_user_dimension(serving.dim_users(first), dim_path)
+    mark = high_water_mark(first, "extracted_at")
+    staged_all = staging.load_staged(spark, wh.staged_users, stg)
+    new = filter_new_rows(staged_all, "extracted_at", mark)
+    return incremental.merge_user_dimension(spark, dim_path, staged_all, new)
+
+
+def refresh_fact_late_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the fact on readings up to the cursor, then absorb later readings by date."""
+    wh = Warehouse(spark, raw_dir)
+    run = new_run_dir(spark, "fact_refresh")
+    stg, fact_path = f"{run}/stg_heart_rates", f"{run}/fct_heart_rates"
+    cursor = F.lit(DEFAULT_CURSOR).cast("timestamp_ntz")
+    users = materialize(wh.dim_users, f"{run}/dim_users")
+    acts = materialize(wh.dim_activities, f"{run}/dim_activities")
+    first = staging.load_staged(spark, wh.staged_readings.where(F.col("extracted_at") <= cursor), stg)
+    write_clustered(serving.fact_heart_rates(first, users, acts, as_of=wh.as_of), fact_path, "event_date")
+    mark = high_water_mark(first, "extracted_at")
+    staged_all = staging.load_staged(spark, wh.staged_readings, stg)
+    dates = incremental.reading_dates(filter_new_rows(staged_all, "extracted_at", mark))
+    return incremental.refresh_fact_dates(spark, fact_path, staged_all, users, acts, dates, wh.as_of)
+
+
+def nightly_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the nightly build into a fresh warehouse folder; return the published fact."""
+    return incremental.nightly_build(spark, raw_dir, new_run_dir(spark, "warehouse")).fact
+
+
+def publish_if_valid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Check a candidate user dimension and publish it only if every blocking check passes."""
+    dim = Warehouse(spark, raw_dir).dim_users
+    return incremental.publish_if_valid(spark, dim, new_run_dir(spark, "published"), "dim_users",
+                                        incremental.publish_checks())

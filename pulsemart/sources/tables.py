@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulsemart.operators.incremental import read_table_if_exists
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -47,3 +50,39 @@ def write_clustered(df: DataFrame, path: str, by: str = "event_date",
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """A written table."""
     return spark.read.parquet(path)
+
+
+# --- publishing --------------------------------------------------------------------------------------
+#
+# A published table is an immutable folder plus an entry in an append-only
+# publication log (``<root>/_published/<name>``). Consumers read the folder of
+# the latest entry, so a new version becomes visible in one small append, a
+# failed build never replaces what consumers see, and no folder is deleted.
+
+PUBLICATION_SCHEMA = "published_at timestamp_ntz, location string"
+
+
+def _log_path(root: str, name: str) -> str:
+    return f"{root}/_published/{name}"
+
+
+def publish(spark: SparkSession, root: str, name: str, location: str) -> None:
+    """Make the table at ``location`` the published version of ``name``."""
+    entry = spark.createDataFrame([(location,)], "location string").select(
+        F.localtimestamp().alias("published_at"), "location")
+    entry.coalesce(1).write.mode("append").parquet(_log_path(root, name))
+
+
+def published_location(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the latest published version of ``name``; None if never published."""
+    log = read_table_if_exists(spark, _log_path(root, name), PUBLICATION_SCHEMA)
+    if log is None:
+        return None
+    latest = log.orderBy(F.col("published_at").desc()).select("location").limit(1).collect()
+    return latest[0][0] if latest else None
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The published version of ``name``, or None."""
+    location = published_location(spark, root, name)
+    return None if location is None else spark.read.parquet(location)
