@@ -3,8 +3,9 @@
 All of them are single ``groupBy`` aggregations over the star view, so Spark
 combines partial aggregates on the map side before the shuffle; a hot user or
 activity therefore costs no more than one partial row per task. Distinct
-counts are expressed as a distinct projection followed by a count, which
-keeps NULL-equal-NULL grouping and also aggregates partially.
+users use ``count_distinct`` inside the same aggregation; distinct exercises
+(several key columns, NULL equal to NULL) are a distinct projection followed
+by a count, which also aggregates partially.
 """
 
 from __future__ import annotations

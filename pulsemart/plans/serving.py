@@ -7,9 +7,9 @@ versions); staged readings + both dimensions -> ``fact_heart_rates``
 
 Shuffles: one per dimension (the version window by business key), one for the
 user as-of join (by user id, salted so a hot user spreads over several tasks),
-none for the activity join (a size-checked broadcast), and one for the
-exercise window, which computes previous, maximum, minimum and mean in a single
-sort.
+none for the activity join (a size-checked broadcast), one for the exercise
+window, which computes previous, maximum, minimum and mean in a single sort,
+and one for the star view's join on the user version key (salted as well).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pulsemart.functions.columns import (
     rounded_mean, surrogate_key, time_of_day,
 )
 from pulsemart.operators.calendar import CALENDAR_END, CALENDAR_START
-from pulsemart.operators.joins import broadcast_if_small
+from pulsemart.operators.joins import broadcast_if_small, salted_join
 from pulsemart.operators.temporal import point_in_time_join, scd2
 
 #: Instant that closes open versions when none is given by the caller.
@@ -151,9 +151,9 @@ def star_view(fact: DataFrame, users: DataFrame, activities: DataFrame,
                      "address_country")
     a, a_small = broadcast_if_small(
         activities.select("activity_key", "activity_id", "activity_name"), ACTIVITY_BROADCAST_ROWS)
-    out = (fact.select("user_key", "activity_key", "event_date", "event_time", "event_datetime",
-                       "heart_rate", "avg_heart_rate", "latitude", "longitude")
-           .join(u, "user_key")
+    facts = fact.select("user_key", "activity_key", "event_date", "event_time", "event_datetime",
+                        "heart_rate", "avg_heart_rate", "latitude", "longitude")
+    out = (salted_join(facts, u, "user_key", buckets=USER_JOIN_SALT)
            .join(F.broadcast(a) if a_small else a, "activity_key"))
     if dates is None:
         out = (out.where((F.col("event_date") >= F.lit(CALENDAR_START).cast("date"))
