@@ -37,6 +37,8 @@ class Check:
     violations: Callable[[DataFrame], DataFrame] | None = None
     #: Failure count from the column names alone.
     schema: Callable[[Sequence[str]], int] | None = None
+    #: When set, failures are the sum of this column of ``violations`` instead of its rows.
+    weight: str | None = None
 
 
 def _c(c: Column | str) -> Column:
@@ -162,8 +164,21 @@ def orphans(df: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame
             .join(keys, F.col(col) == F.col("_parent_key"), "left_anti"))
 
 
+def orphan_counts(df: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Non-NULL values of ``col`` missing from ``parent.field``, with their row counts.
+
+    Rows are counted per value before the join (a partial aggregation), so a
+    value held by a large share of rows costs one row per task in the join.
+    """
+    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
+    counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    return counts.join(keys, F.col("value") == F.col("_parent_key"), "left_anti")
+
+
 def relationship(col: str, parent: DataFrame, field: str, name: str | None = None) -> Check:
-    return Check(name or f"{col}_exists", violations=lambda df: orphans(df, col, parent, field))
+    return Check(name or f"{col}_exists", violations=lambda df: orphan_counts(df, col, parent, field),
+                 weight="rows")
 
 
 def not_increasing(df: DataFrame, col: str, group: Sequence[str],
@@ -261,7 +276,8 @@ def quality_report(df: DataFrame, checks: Sequence[Check], table: str | None = N
         parts.append(df.agg(*aggs).select(F.explode(F.array(*pairs)).alias("_r")).select("_r.*"))
     for c in checks:
         if c.violations is not None:
-            parts.append(c.violations(df).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+            total = F.count(F.lit(1)) if c.weight is None else F.coalesce(F.sum(c.weight), F.lit(0))
+            parts.append(c.violations(df).agg(total.cast("long").alias("failures"))
                          .select(F.lit(c.name).alias("check_name"), "failures"))
     static = [(c.name, int(c.schema(df.columns))) for c in checks if c.schema is not None]
     if static:

@@ -100,8 +100,9 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, *, event_key: str
 
     ``versions`` must already carry a closed ``end_col`` (see
     ``close_open_end``); its columns are added to the output. ``how`` is
-    ``"inner"`` (unmatched events vanish) or ``"left"`` (kept with NULL
-    version columns).
+    ``"inner"`` (unmatched events vanish), ``"left"`` (kept with NULL
+    version columns), or ``"left_semi"`` / ``"left_anti"`` (events with / without
+    a valid version, event columns only).
 
     ``salt_buckets > 1`` splits every key over that many join tasks: each
     event gets a salt from a hash of its own columns (deterministic, so a
@@ -109,8 +110,8 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, *, event_key: str
     salt. A key holding a large share of the events then no longer lands in
     one task; the version side grows by the salt factor only.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("how must be 'inner', 'left', 'left_semi' or 'left_anti'")
     cond = covers(events[time_col], versions[start_col], versions[end_col], bounds)
     if salt_buckets > 1:
         events = events.withColumn(
@@ -123,7 +124,7 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, *, event_key: str
     right = F.broadcast(versions) if broadcast_versions else versions
     out = events.join(right, on=cond, how=how)
     if salt_buckets > 1:
-        out = out.drop("_salt", "_vsalt")
+        out = out.drop("_salt", "_vsalt") if how not in ("left_semi", "left_anti") else out.drop("_salt")
     return out
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.columns import (
     age_in_years, epoch_to_timestamp, parse_integer, rounded_mean, season,
 )
-from pulsemart.operators.temporal import covers, valid_at
+from pulsemart.operators.temporal import point_in_time_join, valid_at
 
 #: Countries of residence counted as Europe on the dashboard.
 EUROPEAN_COUNTRIES = ["Arvandia", "Belmora", "Calvessa", "Doranth", "Elbrecht", "Fenmarch",
@@ -133,13 +133,14 @@ def exercise_summary(fact: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def unmatched_readings(staged: DataFrame, users: DataFrame, activities: DataFrame,
-                       as_of: str, bounds: str = "closed") -> DataFrame:
+                       as_of: str, bounds: str = "closed", salt_buckets: int = 8) -> DataFrame:
     """Staged readings the fact drops, each with the first reason that applies.
 
     Reasons, in order: ``unknown_user`` (no version has its user id),
     ``no_user_version`` (none covers its time), ``unknown_activity``,
     ``no_activity_version``. Only semi and anti joins are used, so every
-    reading appears at most once and repeats stay repeats.
+    reading appears at most once and repeats stay repeats; the user joins are
+    salted so a hot user spreads over ``salt_buckets`` tasks.
     """
     epoch = parse_integer("timestamp")
     r = staged.withColumn("_t", epoch_to_timestamp(epoch))
@@ -150,11 +151,15 @@ def unmatched_readings(staged: DataFrame, users: DataFrame, activities: DataFram
     u_ids = u.select("_uid").distinct()
     a_ids = a.select("_aid").distinct()
 
-    user_cover = (r["user_id"] == u["_uid"]) & covers(r["_t"], u["_us"], u["_ue"], bounds)
-    no_user = r.join(u, user_cover, "left_anti")
-    with_user = r.join(u, user_cover, "left_semi")
-    act_cover = (with_user["activity_id"] == a["_aid"]) & covers(with_user["_t"], a["_as"], a["_ae"], bounds)
-    no_act = with_user.join(a, act_cover, "left_anti")
+    def covered(events: DataFrame, how: str, versions: DataFrame, key: str, vkey: str,
+                start: str, stop: str, salt: int) -> DataFrame:
+        return point_in_time_join(events, versions, event_key=key, version_key=vkey, time_col="_t",
+                                  start_col=start, end_col=stop, bounds=bounds, how=how,
+                                  salt_buckets=salt)
+
+    no_user = covered(r, "left_anti", u, "user_id", "_uid", "_us", "_ue", salt_buckets)
+    with_user = covered(r, "left_semi", u, "user_id", "_uid", "_us", "_ue", salt_buckets)
+    no_act = covered(with_user, "left_anti", a, "activity_id", "_aid", "_as", "_ae", 1)
 
     user_reason = (no_user.join(u_ids, no_user["user_id"] == u_ids["_uid"], "left")
                    .withColumn("reason", F.when(F.col("_uid").isNull(), "unknown_user")

@@ -232,10 +232,9 @@ def fact_relationships(fact: DataFrame, parents: dict[str, tuple[DataFrame, str]
         frames.append(fact.agg(F.count_if(F.col(col).isNull()).alias("rows")).where(F.col("rows") > 0)
                       .select(F.lit(col).alias("column_name"), F.lit(None).cast("string").alias("value"),
                               F.lit("null").alias("problem"), "rows"))
-        frames.append(q.orphans(fact.select(col), col, parent, field)
-                      .groupBy(F.col(col).cast("string").alias("value"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(col).alias("column_name"), "value", F.lit("orphan").alias("problem"), "rows"))
+        frames.append(q.orphan_counts(fact, col, parent, field)
+                      .select(F.lit(col).alias("column_name"), F.col("value").cast("string").alias("value"),
+                              F.lit("orphan").alias("problem"), "rows"))
     return _union(frames)
 
 
