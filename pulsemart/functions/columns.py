@@ -129,3 +129,25 @@ def errors_empty(meta: ColumnOrName) -> Column:
     """True when a loader envelope is NULL or reports no errors."""
     m = _col(meta)
     return m.isNull() | (F.coalesce(F.size(m["errors"]), F.lit(-1)) == 0)
+
+
+def cast_columns(df, spec: dict[str, str], lenient: bool = False):
+    """Cast the named columns to the given types (``try_cast`` when lenient); others unchanged."""
+    cols = []
+    for name in df.columns:
+        if name in spec:
+            c = F.col(name).try_cast(spec[name]) if lenient else F.col(name).cast(spec[name])
+            cols.append(c.alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)
+
+
+def json_path(text: ColumnOrName, path: str, type_name: str = "string") -> Column:
+    """A value at a JSON path (``$.a.b``) of JSON text; NULL when missing or not convertible."""
+    return F.try_variant_get(F.try_parse_json(_col(text)), path, type_name)
+
+
+def json_text(value: ColumnOrName) -> Column:
+    """A struct, map or array rendered as compact JSON text."""
+    return F.to_json(_col(value))

@@ -27,6 +27,12 @@ def _tiebreak(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
 
 
+def split_tombstones(changes: DataFrame, start_col: str = "last_update",
+                     deleted_col: str = "deleted_at") -> tuple[DataFrame, DataFrame]:
+    """(versions, deletes) of a change log; a row may be neither if both times are NULL."""
+    return (changes.where(F.col(start_col).isNotNull()), changes.where(F.col(deleted_col).isNotNull()))
+
+
 def next_version_start(key: str | Sequence[str], order: str, tiebreak: Sequence[Column] = ()) -> Column:
     """The following change time of the same key, NULL for the latest."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -70,10 +76,9 @@ def scd2(changes: DataFrame, key: str, start_col: str = "last_update",
                 .where(F.col(start_col).isNotNull())
                 .withColumn("start_date", F.col(start_col)))
 
-    live = changes.where(F.col(start_col).isNotNull())
+    live, tombstones = split_tombstones(changes, start_col, deleted_col)
     live = live.withColumn("_next_start", next_version_start(key, start_col, tie))
-    deletes = (changes.where(F.col(deleted_col).isNotNull())
-               .select(F.col(key), F.col(deleted_col).alias("_delete_at")))
+    deletes = tombstones.select(F.col(key), F.col(deleted_col).alias("_delete_at"))
     return (live.join(deletes, on=key, how="left")
             .withColumn("start_date", F.col(start_col))
             .withColumn("end_date", F.coalesce(F.col("_delete_at"), F.col("_next_start")))

@@ -30,6 +30,18 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.parquet(path)
 
 
+def layer_schema(layer: str | None, default: str = "warehouse") -> str:
+    """Folder (schema) name of a layer: the trimmed layer name, or the default when none is given."""
+    name = (layer or "").strip()
+    return name or default
+
+
+def materialize_table(df: DataFrame, root: str, layer: str | None, name: str, run_id: str,
+                      sort_by: Sequence[str] = ()) -> DataFrame:
+    """Rebuild table ``name`` of a layer as a new folder ``<root>/<layer>/<name>/run=<run_id>``."""
+    return materialize(df, f"{root}/{layer_schema(layer)}/{name}/run={run_id}", sort_by=sort_by)
+
+
 def write_clustered(df: DataFrame, path: str, by: str = "event_date",
                     order: Sequence[str] = ()) -> DataFrame:
     """Write a fact partitioned by ``by`` (one folder per value) and read it back.

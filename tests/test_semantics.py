@@ -227,3 +227,18 @@ def test_keys_fixed_by_user_and_start(spark, policy):
     expected = spark.createDataFrame([("10001", ts("10:00")), ("10001", ts("11:00"))], "u string, t timestamp_ntz")
     want = {r[0] for r in expected.select(surrogate_key("u", "t")).collect()}
     assert {r["user_key"] for r in dim.collect()} == want
+
+
+def test_cast_and_json_helpers(spark):
+    from pulsemart.functions.columns import cast_columns, json_path, json_text
+    df = spark.createDataFrame([("12", "x", '{"a": {"b": "7"}}')], "n string, s string, j string")
+    lenient = cast_columns(df, {"n": "int", "s": "int"}, lenient=True).first()
+    assert (lenient["n"], lenient["s"]) == (12, None)
+    row = df.select(json_path("j", "$.a.b", "int").alias("b"), json_path("j", "$.z").alias("z"),
+                    json_text(F.struct(F.lit(1).alias("k"))).alias("t")).first()
+    assert (row["b"], row["z"], row["t"]) == (7, None, '{"k":1}')
+
+
+def test_layer_names():
+    from pulsemart.sources.tables import layer_schema
+    assert layer_schema(" serving ") == "serving" and layer_schema(None) == "warehouse"
