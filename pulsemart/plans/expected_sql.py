@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse queries, for checking them on another engine.
+"""Expected results of the warehouse queries as SQL, for checking them on another engine.
 
 Each ``sql/<query>.sql`` file states one query's result in plain SQL (DuckDB
 dialect) over the raw tables registered as views under their own names. The
@@ -16,12 +16,12 @@ _SQL = resources.files("pulsemart.plans") / "sql"
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     return sorted(p.name[:-4] for p in _SQL.iterdir()
                   if p.name.endswith(".sql") and p.name != "warehouse_layers.sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Self-contained SQL for query ``name``."""
     layers = (_SQL / "warehouse_layers.sql").read_text()
     body = (_SQL / f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Change logs from nightly copies: reference SQL and rerun behaviour."""
+"""Change logs from nightly copies: expected-result SQL and rerun behaviour."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck
-from pulsemart.plans.reference_sql import reference_sql
+from pulsemart.plans.expected_sql import expected_sql
 from pulsemart.sources.changelog import append_change_log, snapshot_changes
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_snapshot_changes_match_reference_sql(spark, data_root, folder):
+def test_snapshot_changes_match_expected_sql(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     got = snapshot_changes(spark.read.parquet(f"{path}/user_snapshots.parquet"))
-    expected = duck(path).execute(reference_sql("snapshot_to_change_log")).fetchall()
+    expected = duck(path).execute(expected_sql("snapshot_to_change_log")).fetchall()
     assert_same_rows(got.collect(), expected, label="snapshot_changes")
 
 

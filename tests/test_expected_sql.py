@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB on the same tables."""
+"""Queries compared with their expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from pulsemart.plans import check_jobs, jobs
-from pulsemart.plans.reference_sql import available, reference_sql
+from pulsemart.plans.expected_sql import available, expected_sql
 
-# Queries whose reference SQL fixes every value (ties broken the same way).
+# Queries whose expected-result SQL fixes every value (ties broken the same way).
 EXACT = [name for name in available() if name not in {"dedupe_readings"}]
 
 
@@ -20,10 +20,10 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     df = job(name)(spark, path)
-    expected = duck(path).execute(reference_sql(name)).fetchall()
+    expected = duck(path).execute(expected_sql(name)).fetchall()
     assert_same_rows(df.collect(), expected, label=name)
 
 
@@ -31,5 +31,5 @@ def test_dedupe_readings_matches_on_keys_and_counts(spark, sf001):
     df = jobs.dedupe_readings(spark, sf001)
     cols = ["user_id", "timestamp", "extracted_at", "copies"]
     expected = duck(sf001).execute(
-        f"SELECT {', '.join(cols)} FROM ({reference_sql('dedupe_readings')})").fetchall()
+        f"SELECT {', '.join(cols)} FROM ({expected_sql('dedupe_readings')})").fetchall()
     assert_same_rows(df.select(*cols).collect(), expected, label="dedupe_readings")
