@@ -8,10 +8,11 @@ predicate. An existing but empty target counts as a first run.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,11 +36,18 @@ def high_water_mark(df: DataFrame | None, cursor: str) -> Any:
     return df.agg(F.max(cursor).alias("m")).first()["m"]
 
 
+def typed_literal(value: Any, data_type) -> Column:
+    """A literal of the given type; times are built from their text, so no zone applies."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(data_type)
+    return F.lit(value).cast(data_type)
+
+
 def filter_new_rows(df: DataFrame, cursor: str, mark: Any) -> DataFrame:
     """Rows strictly past the mark (all rows when there is no mark)."""
     if mark is None:
         return df
-    return df.where(F.col(cursor) > F.lit(mark))
+    return df.where(F.col(cursor) > typed_literal(mark, df.schema[cursor].dataType))
 
 
 def append_incremental(spark: SparkSession, df: DataFrame, target: str, cursor: str,
