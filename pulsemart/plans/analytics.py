@@ -197,3 +197,42 @@ def late_reading_days(staged: DataFrame, cursor: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_readings"),
                  F.min("extracted_at").alias("first_extracted_at"),
                  F.max("extracted_at").alias("last_extracted_at")))
+
+
+def daily_user_summary(star: DataFrame) -> DataFrame:
+    """One row per user and day: readings, exercises, activities and heart-rate statistics.
+
+    Exercises are distinct (user version, activity, place) on that day, NULL
+    equal to NULL; the mean is unrounded over non-NULL heart rates.
+    """
+    day = F.to_date("event_datetime").alias("event_date")
+    hr = F.col("heart_rate")
+    base = star.select("user_id", day, "user_key", "activity_id", "activity_name", "latitude",
+                       "longitude", "heart_rate")
+    stats = base.groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("activity_name").alias("activities"),
+        F.min(hr).alias("min_heart_rate"), F.max(hr).alias("max_heart_rate"),
+        F.avg(hr).alias("avg_heart_rate"))
+    exercises = (base.select("user_id", "event_date", "user_key", "activity_id", "latitude", "longitude")
+                 .distinct().groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("exercises")))
+    keys = ["user_id", "event_date"]
+    return (stats.join(exercises, [stats[k].eqNullSafe(exercises[k]) for k in keys])
+            .select(stats["user_id"], stats["event_date"], "readings", "exercises", "activities",
+                    "min_heart_rate", "max_heart_rate", "avg_heart_rate"))
+
+
+def extract_lag_by_day(staged: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+    """How late readings of each event day were extracted.
+
+    Lag is whole seconds from the event time to the extract time, rounded
+    down (negative when a device clock runs ahead). Returns
+    readings, readings later than ``late_after_seconds``, and the greatest
+    and mean lag per UTC event date: the horizon a partial refresh must cover.
+    """
+    t = epoch_to_timestamp(parse_integer("timestamp"))
+    lag = F.floor(F.timestamp_diff("MICROSECOND", t, F.col("extracted_at")) / F.lit(1_000_000))
+    return (staged.select(F.to_date(t).alias("event_date"), lag.alias("_lag"))
+            .groupBy("event_date")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(F.col("_lag") > late_after_seconds).alias("late_readings"),
+                 F.max("_lag").alias("max_lag_seconds"), F.avg("_lag").alias("avg_lag_seconds")))

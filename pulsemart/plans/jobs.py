@@ -228,3 +228,15 @@ def publish_if_valid(spark: SparkSession, raw_dir: str) -> DataFrame:
     dim = Warehouse(spark, raw_dir).dim_users
     return incremental.publish_if_valid(spark, dim, new_run_dir(spark, "published"), "dim_users",
                                         incremental.publish_checks())
+
+
+# --- further analyses ------------------------------------------------------------------------------
+
+def daily_user_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-user daily rollup of readings, exercises and heart rate."""
+    return analytics.daily_user_summary(Warehouse(spark, raw_dir).star)
+
+
+def extract_lag_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Extract lag of staged readings per event day."""
+    return analytics.extract_lag_by_day(Warehouse(spark, raw_dir).staged_readings)
