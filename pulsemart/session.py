@@ -39,6 +39,17 @@ def build_session(master: str = "local[*]", app_name: str = "pulsemart",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions but cannot split a shuffle
+    that starts too coarse, so start from about one partition per
+    ``target_bytes`` of input and let it merge.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime settings pulsemart relies on in an existing session."""
     for key, value in RECOMMENDED_CONF.items():

@@ -242,3 +242,9 @@ def test_cast_and_json_helpers(spark):
 def test_layer_names():
     from pulsemart.sources.tables import layer_schema
     assert layer_schema(" serving ") == "serving" and layer_schema(None) == "warehouse"
+
+
+def test_shuffle_partitions_follow_input_size():
+    from pulsemart.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819_200
