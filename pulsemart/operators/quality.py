@@ -39,6 +39,9 @@ class Check:
     schema: Callable[[Sequence[str]], int] | None = None
     #: When set, failures are the sum of this column of ``violations`` instead of its rows.
     weight: str | None = None
+    #: Value check: (value per row, NULL to skip; count above which a value fails).
+    #: Failures are the distinct values held by more rows than that count.
+    values: tuple[Callable[[], Column], int] | None = None
 
 
 def _c(c: Column | str) -> Column:
@@ -143,8 +146,7 @@ def joined_text(*cols: str) -> Column:
 def unique(*cols: str, name: str | None = None) -> Check:
     """Values (or joined texts of several columns) held by two or more rows."""
     key = (lambda: F.col(cols[0])) if len(cols) == 1 else (lambda: joined_text(*cols))
-    return Check(name or f"{'_'.join(cols)}_unique",
-                 violations=lambda df: duplicate_values(df, key()))
+    return Check(name or f"{'_'.join(cols)}_unique", values=(key, 1))
 
 
 def unaccepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
@@ -154,7 +156,10 @@ def unaccepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
 
 
 def accepted_values(col: str, values: Sequence, name: str | None = None) -> Check:
-    return Check(name or f"{col}_accepted", violations=lambda df: unaccepted_values(df, col, values))
+    """Distinct non-NULL values outside the accepted list."""
+    accepted = list(values)
+    return Check(name or f"{col}_accepted",
+                 values=(lambda: F.when(~F.col(col).isin(accepted), F.col(col)), 0))
 
 
 def orphans(df: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
@@ -274,6 +279,9 @@ def quality_report(df: DataFrame, checks: Sequence[Check], table: str | None = N
         pairs = [F.struct(F.lit(c.name).alias("check_name"), F.col(f"_q{i}").alias("failures"))
                  for i, c in enumerate(fused)]
         parts.append(df.agg(*aggs).select(F.explode(F.array(*pairs)).alias("_r")).select("_r.*"))
+    valued = [c for c in checks if c.values is not None]
+    if valued:
+        parts.append(_value_checks(df, valued))
     for c in checks:
         if c.violations is not None:
             total = F.count(F.lit(1)) if c.weight is None else F.coalesce(F.sum(c.weight), F.lit(0))
@@ -290,6 +298,24 @@ def quality_report(df: DataFrame, checks: Sequence[Check], table: str | None = N
     return out
 
 
+def _value_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """All value checks of a table in one shuffle.
+
+    Every row emits one (check, value) pair per check, pairs are counted with
+    a partial aggregation, and each check counts its failing values.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("_i"), c.values[0]().cast("string").alias("_v"))
+                      for i, c in enumerate(checks)])
+    counted = (df.select(F.explode(pairs).alias("_p")).select("_p._i", "_p._v")
+               .where(F.col("_v").isNotNull())
+               .groupBy("_i", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    totals = counted.agg(*[F.count_if((F.col("_i") == i) & (F.col("_n") > c.values[1])).alias(f"_c{i}")
+                           for i, c in enumerate(checks)])
+    rows = [F.struct(F.lit(c.name).alias("check_name"), F.col(f"_c{i}").cast("long").alias("failures"))
+            for i, c in enumerate(checks)]
+    return totals.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
 def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:
