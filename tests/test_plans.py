@@ -63,3 +63,35 @@ def test_projection_reads_only_needed_columns(wh, capsys):
     text = plan_text(wh.staged_readings.select("user_id"), capsys)
     schema = re.search(r"ReadSchema: (struct<.*>)", text).group(1)
     assert "heart_rate" not in schema and "_source_file" not in schema
+
+
+def test_salt_spreads_a_hot_user_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from pulsemart.operators.temporal import point_in_time_join
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Made-up readings: one user holds a third of them.
+        events = spark.range(0, 30_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("10007")).otherwise((F.col("id") % 500 + 20000).cast("string"))
+            .alias("user_id"),
+            F.expr("timestampadd(SECOND, id, TIMESTAMP_NTZ'2024-06-01 00:00:00')").alias("t"))
+        versions = spark.range(0, 500).select(
+            (F.col("id") + 20000).cast("string").alias("uid"),
+            F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("s"),
+            F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("e")).unionByName(
+            spark.createDataFrame([("10007",)], "uid string").select(
+                "uid", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("s"),
+                F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("e")))
+        joined = point_in_time_join(events, versions, event_key="user_id", version_key="uid", time_col="t",
+                                    start_col="s", end_col="e", salt_buckets=8)
+        hot = joined.where("user_id = '10007'").select(F.spark_partition_id().alias("p"))
+        assert hot.count() == 10_000
+        assert hot.distinct().count() >= 4
+        plain = point_in_time_join(events, versions, event_key="user_id", version_key="uid", time_col="t",
+                                   start_col="s", end_col="e")
+        assert plain.where("user_id = '10007'").select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
