@@ -157,11 +157,6 @@ def build_fact_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse(spark, raw_dir).fact_corrected
 
 
-def fact_event_dates(fact: DataFrame) -> DataFrame:
-    """Distinct event dates of a fact (used to scope partial refreshes)."""
-    return fact.select("event_date").distinct().where(F.col("event_date").isNotNull())
-
-
 # --- sources and sinks ---------------------------------------------------------------------------
 
 def decode_messages(spark: SparkSession, raw_dir: str) -> DataFrame:
