@@ -26,17 +26,19 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "inner",
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
-                buckets: int = 8) -> DataFrame:
+                buckets: int = 8, salt_by: list[str] | None = None) -> DataFrame:
     """Equi-join that spreads every key of ``big`` over ``buckets`` tasks.
 
-    Each row of ``big`` gets a salt from a hash of its own columns
-    (deterministic, so a retried task sees the same split); each row of
-    ``small`` is repeated once per salt. A key holding a large share of
-    ``big`` then no longer lands in a single task.
+    Each row of ``big`` gets a salt from a hash of ``salt_by`` (default all
+    of its columns; deterministic, so a retried task sees the same split);
+    each row of ``small`` is repeated once per salt. A key holding a large
+    share of ``big`` then no longer lands in a single task. Hash only columns
+    the query needs anyway, so the salt does not keep unused columns alive.
     """
     if buckets <= 1:
         return big.join(small, on, how)
-    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+    salt_cols = salt_by or big.columns
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]),
                                             F.lit(buckets)).cast("int"))
     spread = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(spread, [on, "_salt"], how).drop("_salt")

@@ -153,7 +153,8 @@ def star_view(fact: DataFrame, users: DataFrame, activities: DataFrame,
         activities.select("activity_key", "activity_id", "activity_name"), ACTIVITY_BROADCAST_ROWS)
     facts = fact.select("user_key", "activity_key", "event_date", "event_time", "event_datetime",
                         "heart_rate", "avg_heart_rate", "latitude", "longitude")
-    out = (salted_join(facts, u, "user_key", buckets=USER_JOIN_SALT)
+    out = (salted_join(facts, u, "user_key", buckets=USER_JOIN_SALT,
+                       salt_by=["event_datetime", "latitude", "longitude"])
            .join(F.broadcast(a) if a_small else a, "activity_key"))
     if dates is None:
         out = (out.where((F.col("event_date") >= F.lit(CALENDAR_START).cast("date"))

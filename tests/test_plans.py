@@ -95,3 +95,10 @@ def test_salt_spreads_a_hot_user_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_unused_exercise_statistics_are_pruned(wh, capsys):
+    from pulsemart.plans.analytics import regional_dashboard
+    text = plan_text(regional_dashboard(wh.star), capsys)
+    exchanges = re.findall(r"Arguments: hashpartitioning\(([^\n]*)", text)
+    assert not any("latitude" in e and "event_date" in e for e in exchanges)
