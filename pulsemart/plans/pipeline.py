@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemart.operators.calendar import dim_dates, dim_times
 from pulsemart.plans import serving, staging
 from pulsemart.sources.raw import RawTables
+from pulsemart.sources.tables import read_published
 
 
 class Warehouse:
@@ -78,3 +79,41 @@ class Warehouse:
     @cached_property
     def star(self) -> DataFrame:
         return serving.star_view(self.fact, self.dim_users, self.dim_activities)
+
+
+class PublishedWarehouse:
+    """The serving layer as last published by ``nightly_build`` under a warehouse folder.
+
+    Analyses over a large warehouse read these stored tables (the fact
+    partitioned by event date, the dimensions sorted for data skipping)
+    instead of rebuilding the fact from raw readings for every query.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.spark = spark
+        self.warehouse = warehouse
+        self._read = lambda name: read_published(spark, warehouse, name)
+
+    @cached_property
+    def dim_users(self) -> DataFrame:
+        return self._read("dim_users").select(*serving.DIM_USERS_COLUMNS)
+
+    @cached_property
+    def dim_activities(self) -> DataFrame:
+        return self._read("dim_activities").select(*serving.DIM_ACTIVITIES_COLUMNS)
+
+    @cached_property
+    def dim_dates(self) -> DataFrame:
+        return self._read("dim_dates")
+
+    @cached_property
+    def dim_times(self) -> DataFrame:
+        return self._read("dim_times")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._read("fct_heart_rates").select(*serving.FACT_COLUMNS)
+
+    @cached_property
+    def star(self) -> DataFrame:
+        return serving.star_view(self.fact, self.dim_users, self.dim_activities)

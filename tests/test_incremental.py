@@ -96,3 +96,15 @@ def test_publish_keeps_previous_version_on_failure(spark, sf0001, tmp_dir):
         assert after is None
     else:
         assert_same_rows(after.collect(), published_first.collect(), label="kept")
+
+
+def test_analyses_over_published_tables_equal_in_memory(spark, sf0001, tmp_dir):
+    from pulsemart.plans import analytics
+    from pulsemart.plans.pipeline import PublishedWarehouse
+    incremental.nightly_build(spark, sf0001, tmp_dir)
+    published = PublishedWarehouse(spark, tmp_dir)
+    memory = Warehouse(spark, sf0001)
+    assert_same_rows(analytics.rate_by_activity_region(published.star).collect(),
+                     analytics.rate_by_activity_region(memory.star).collect(), label="published")
+    pruned = published.fact.where("event_date = DATE'2024-06-01'")
+    assert pruned.count() == memory.fact.where("event_date = DATE'2024-06-01'").count()
