@@ -1,7 +1,14 @@
-"""Column-level building blocks (parsing, time, keys, rounding)."""
+"""Column-level building blocks (parsing, time, keys, rounding, JSON)."""
 
 from pulsemart.functions.columns import (
-    age_in_years, clock_text, close_open_end, epoch_to_timestamp, errors_empty,
-    format_clock, int_to_date, parse_integer, parse_number, rounded_mean, season,
-    shift_years, surrogate_key, time_of_day, timestamp_to_epoch,
+    age_in_years, cast_columns, clock_text, close_open_end, epoch_start, epoch_to_timestamp,
+    errors_empty, format_clock, int_to_date, json_path, json_text, parse_integer, parse_number,
+    rounded_mean, season, shift_years, surrogate_key, time_of_day, timestamp_to_epoch,
 )
+
+__all__ = [
+    "age_in_years", "cast_columns", "clock_text", "close_open_end", "epoch_start",
+    "epoch_to_timestamp", "errors_empty", "format_clock", "int_to_date", "json_path", "json_text",
+    "parse_integer", "parse_number", "rounded_mean", "season", "shift_years", "surrogate_key",
+    "time_of_day", "timestamp_to_epoch",
+]
