@@ -59,11 +59,6 @@ def write_clustered(df: DataFrame, path: str, by: str = "event_date",
     return df.sparkSession.read.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """A written table."""
-    return spark.read.parquet(path)
-
-
 # --- publishing --------------------------------------------------------------------------------------
 #
 # A published table is an immutable folder plus an entry in an append-only
