@@ -55,3 +55,16 @@ def test_recommended_settings_apply(spark):
     apply_recommended_conf(spark)
     for key, value in RECOMMENDED_CONF.items():
         assert spark.conf.get(key) == value
+
+
+def test_suite_names_are_unique_and_complete(spark, sf0001):
+    from pulsemart.plans.check_jobs import quality_suite_report
+    rows = quality_suite_report(spark, sf0001).collect()
+    names = [(r["table_name"], r["check_name"]) for r in rows]
+    assert len(names) == 192 == len(set(names))
+    per_table = {}
+    for table, _ in names:
+        per_table[table] = per_table.get(table, 0) + 1
+    assert per_table == {"hr_raw": 13, "user_changes": 17, "activity_changes": 8, "staging": 8,
+                         "dim_dates": 92, "dim_times": 10, "dim_users": 14, "dim_activities": 10,
+                         "fct_heart_rates": 12, "country_codes": 5, "one_off": 3}
