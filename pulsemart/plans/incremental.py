@@ -178,8 +178,10 @@ def nightly_build(spark: SparkSession, raw_dir: str, warehouse: str,
                   as_of: str | None = serving.DEFAULT_AS_OF) -> NightlyResult:
     """Stage, rebuild, test and publish the warehouse under ``warehouse``.
 
-    Failing checks are reported but do not block publishing here; see
-    ``publish_if_valid`` for a blocking gate.
+    Meant to run once a day after the nightly extract (02:30 UTC) from any
+    scheduler. A rerun with no new raw rows appends nothing to the staged
+    tables and publishes the same fact. Failing checks are reported but do
+    not block publishing here; see ``publish_if_valid`` for a blocking gate.
     """
     raw = RawTables(spark, raw_dir)
     run = uuid.uuid4().hex[:12]
