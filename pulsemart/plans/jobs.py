@@ -235,3 +235,26 @@ def daily_user_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def extract_lag_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Extract lag of staged readings per event day."""
     return analytics.extract_lag_by_day(Warehouse(spark, raw_dir).staged_readings)
+
+
+def refresh_fact_for_user_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the fact on user changes up to the cursor, then absorb later user changes by date.
+
+    A late user change can alter every version of that user, so the days with
+    readings of changed users are rebuilt against the new dimension; all
+    other days keep their stored rows.
+    """
+    wh = Warehouse(spark, raw_dir)
+    run = new_run_dir(spark, "fact_user_refresh")
+    fact_path = f"{run}/fct_heart_rates"
+    cursor = F.lit(DEFAULT_CURSOR).cast("timestamp_ntz")
+    acts = materialize(wh.dim_activities, f"{run}/dim_activities")
+    users_before = materialize(serving.dim_users(wh.staged_users.where(F.col("extracted_at") <= cursor)),
+                               f"{run}/dim_users_before")
+    write_clustered(serving.fact_heart_rates(wh.staged_readings, users_before, acts, as_of=wh.as_of),
+                    fact_path, "event_date")
+    users_now = materialize(wh.dim_users, f"{run}/dim_users")
+    changed = wh.staged_users.where(F.col("extracted_at") > cursor)
+    dates = incremental.dates_of_changed_keys(wh.staged_readings, changed, "user_id", "user_id")
+    return incremental.refresh_fact_dates(spark, fact_path, wh.staged_readings, users_now, acts, dates,
+                                          wh.as_of)

@@ -108,3 +108,8 @@ def test_analyses_over_published_tables_equal_in_memory(spark, sf0001, tmp_dir):
                      analytics.rate_by_activity_region(memory.star).collect(), label="published")
     pruned = published.fact.where("event_date = DATE'2024-06-01'")
     assert pruned.count() == memory.fact.where("event_date = DATE'2024-06-01'").count()
+
+
+def test_refresh_for_user_changes_equals_full_build(spark, sf001):
+    refreshed = jobs.refresh_fact_for_user_changes(spark, sf001)
+    assert_same_rows(refreshed.collect(), Warehouse(spark, sf001).fact.collect(), label="user refresh")
