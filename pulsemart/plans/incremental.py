@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,12 +105,18 @@ def refresh_fact_dates(spark: SparkSession, fact_path: str, staged: DataFrame, u
     t = epoch_to_timestamp(parse_integer("timestamp"))
     scoped = (staged.withColumn("_d", F.to_date(t))
               .join(F.broadcast(days), F.col("_d") == days["event_date"], "left_semi").drop("_d"))
-    rebuilt = serving.fact_heart_rates(scoped, users, activities, as_of=as_of)
-    (rebuilt.hint("rebalance", "event_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(fact_path))
-    stored = spark.read.parquet(fact_path).select("event_date").distinct()
-    emptied = [r[0] for r in days.join(rebuilt.select("event_date").distinct(), "event_date", "left_anti")
-               .join(stored, "event_date", "left_semi").collect()]
+    # The rebuilt rows are written and then asked which days they cover, so
+    # they are kept (memory, spilling to disk) instead of being computed twice.
+    rebuilt = serving.fact_heart_rates(scoped, users, activities, as_of=as_of).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        (rebuilt.hint("rebalance", "event_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(fact_path))
+        stored = spark.read.parquet(fact_path).select("event_date").distinct()
+        emptied = [r[0] for r in days.join(rebuilt.select("event_date").distinct(), "event_date", "left_anti")
+                   .join(stored, "event_date", "left_semi").collect()]
+    finally:
+        rebuilt.unpersist()
     if emptied:
         clear_partitions(spark, fact_path, rebuilt.schema, "event_date", emptied)
     return spark.read.parquet(fact_path).select(*serving.FACT_COLUMNS)
