@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.operators.calendar import dim_dates, dim_times
+from pulsemart.operators.joins import broadcast_if_small
 from pulsemart.plans import serving, staging
 from pulsemart.sources.raw import RawTables
 from pulsemart.sources.tables import read_published
@@ -65,20 +66,28 @@ class Warehouse:
     def dim_times(self) -> DataFrame:
         return dim_times(self.spark)
 
+    @cached_property
+    def activities_small(self) -> bool:
+        """Whether the activity dimension passed its broadcast size check (checked once)."""
+        return broadcast_if_small(self.dim_activities, serving.ACTIVITY_BROADCAST_ROWS)[1]
+
     @cached_property
     def fact(self) -> DataFrame:
         return serving.fact_heart_rates(self.staged_readings, self.dim_users, self.dim_activities,
-                                        as_of=self.as_of)
+                                        as_of=self.as_of, broadcast_activities=self.activities_small)
 
     @cached_property
     def fact_corrected(self) -> DataFrame:
+        # The corrected dimension has at most as many rows as the default one.
         return serving.fact_heart_rates(self.staged_readings, self.dim_users_corrected,
                                         self.dim_activities_corrected, as_of=self.as_of,
-                                        bounds="half_open", how="left")
+                                        bounds="half_open", how="left",
+                                        broadcast_activities=self.activities_small)
 
     @cached_property
     def star(self) -> DataFrame:
-        return serving.star_view(self.fact, self.dim_users, self.dim_activities)
+        return serving.star_view(self.fact, self.dim_users, self.dim_activities,
+                                 broadcast_activities=self.activities_small)
 
 
 class PublishedWarehouse:

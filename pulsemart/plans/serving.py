@@ -107,12 +107,15 @@ def exercise_window_stats(df: DataFrame, keys: Sequence[str] = EXERCISE_KEYS,
 
 def fact_heart_rates(staged_readings: DataFrame, users: DataFrame, activities: DataFrame,
                      as_of: str | None = DEFAULT_AS_OF, bounds: str = "closed",
-                     how: str = "inner", user_salt: int = USER_JOIN_SALT) -> DataFrame:
+                     how: str = "inner", user_salt: int = USER_JOIN_SALT,
+                     broadcast_activities: bool | None = None) -> DataFrame:
     """The heart-rate fact: readings joined to the valid user and activity versions.
 
     ``bounds`` and ``how`` choose closed or half-open validity intervals and
     inner or left joins. With ``how="left"`` unmatched readings stay with NULL
-    keys and exercises are also split by user id.
+    keys and exercises are also split by user id. ``broadcast_activities``
+    passes on an earlier size check of the activity dimension (checked here
+    when None).
     """
     readings = typed_readings(staged_readings)
     u = users.select(F.col("user_id").alias("_u_id"), "user_key",
@@ -121,7 +124,8 @@ def fact_heart_rates(staged_readings: DataFrame, users: DataFrame, activities: D
     a = activities.select(F.col("activity_id").alias("_a_id"), "activity_key",
                           F.col("start_date").alias("_a_start"),
                           close_open_end("end_date", as_of).alias("_a_end"))
-    a, a_small = broadcast_if_small(a, ACTIVITY_BROADCAST_ROWS)
+    a_small = (broadcast_if_small(a, ACTIVITY_BROADCAST_ROWS)[1] if broadcast_activities is None
+               else broadcast_activities)
     joined = point_in_time_join(readings, u, event_key="user_id", version_key="_u_id",
                                 time_col="event_datetime", start_col="_u_start", end_col="_u_end",
                                 bounds=bounds, how=how, salt_buckets=user_salt)
@@ -139,7 +143,8 @@ def fact_heart_rates(staged_readings: DataFrame, users: DataFrame, activities: D
 
 
 def star_view(fact: DataFrame, users: DataFrame, activities: DataFrame,
-              dates: DataFrame | None = None, times: DataFrame | None = None) -> DataFrame:
+              dates: DataFrame | None = None, times: DataFrame | None = None,
+              broadcast_activities: bool | None = None) -> DataFrame:
     """One wide row per fact row and matching row of each dimension.
 
     ``dates`` and ``times`` default to the generated calendar and clock. Those
@@ -149,8 +154,9 @@ def star_view(fact: DataFrame, users: DataFrame, activities: DataFrame,
     """
     u = users.select("user_key", "user_id", "sex", "date_of_birth", "race", "blood_type",
                      "address_country")
-    a, a_small = broadcast_if_small(
-        activities.select("activity_key", "activity_id", "activity_name"), ACTIVITY_BROADCAST_ROWS)
+    a = activities.select("activity_key", "activity_id", "activity_name")
+    a_small = (broadcast_if_small(a, ACTIVITY_BROADCAST_ROWS)[1] if broadcast_activities is None
+               else broadcast_activities)
     facts = fact.select("user_key", "activity_key", "event_date", "event_time", "event_datetime",
                         "heart_rate", "avg_heart_rate", "latitude", "longitude")
     out = (salted_join(facts, u, "user_key", buckets=USER_JOIN_SALT,
