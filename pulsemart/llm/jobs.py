@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.llm import bpe, language, mixing, toxicity, vector_search
+from pulsemart.llm import bpe, language, mixing, near_duplicates, toxicity, vector_search
 from pulsemart.sources.raw import read_table
 
 
@@ -55,3 +55,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
                         F.col("language.lang").alias("lang_pred"), "language.score", "language.margin",
                         "language.rejected")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of equal or near-duplicate documents that each document belongs to."""
+    return near_duplicates.duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
