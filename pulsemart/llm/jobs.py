@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.llm import bpe, language, mixing, near_duplicates, toxicity, vector_search
+from pulsemart.llm import bpe, fingerprints, language, mixing, near_duplicates, toxicity, vector_search
 from pulsemart.sources.raw import read_table
 
 
@@ -60,3 +60,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of equal or near-duplicate documents that each document belongs to."""
     return near_duplicates.duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a version whose last quarter is another's text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return fingerprints.compare_with_next(docs, fingerprints.learn_lexicon(docs))

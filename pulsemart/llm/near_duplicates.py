@@ -48,7 +48,7 @@ def order_minhash(words: np.ndarray, sketches: int, smallest: int, shingle: int
         place = np.arange(len(held))
         number = np.empty(len(held), np.uint64)
         number[order] = place - np.maximum.accumulate(np.where(same, 0, place))
-        grams = mix(grams + number * _STEP)
+        grams = np.where(number > 0, mix(grams + number * _STEP), grams)
     smallest = min(smallest, len(grams))
     factors = mix(np.arange(1, sketches + 1, dtype=np.uint64)) | np.uint64(1)
     keys, together = [], max(1, (1 << 20) // len(grams))
@@ -118,7 +118,7 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int = 32,
-                         smallest: int = 4) -> DataFrame:
+                         smallest: int = 3) -> DataFrame:
     """``node`` and ``label`` of every text of ``docs`` that resembles another one.
 
     Texts (by ``text_key``) with the same label are linked by a chain of texts of which
