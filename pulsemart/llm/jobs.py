@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.llm import bpe, fingerprints, language, mixing, near_duplicates, toxicity, vector_search
+from pulsemart.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, toxicity, vector_search
 from pulsemart.sources.raw import read_table
 
 
-def _fold(folds: int) -> Column:
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+def _held_out(folds: int, fold: int = 0) -> Column:
+    """Whether a document is kept from learning, by its id's checksum; not so without an id."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(F.pmod(checksum, F.lit(folds)) == fold, F.lit(False))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,18 +43,18 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    labels = read_table(spark, folder, "labels").where(~_held_out(5)).select("doc_id", "toxic")
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
-    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+    return scored.select("doc_id", _held_out(5).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from those outside the held-out fifth."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    learned = language.learn_dictionaries(docs.where(_fold(5) != 0))
+    learned = language.learn_dictionaries(docs.where(~_held_out(5)))
     found = language.identify_language(docs.select("doc_id", "text"), learned)
-    return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+    return found.select("doc_id", _held_out(5).alias("held_out"),
                         F.col("language.lang").alias("lang_pred"), "language.score", "language.margin",
                         "language.rejected")
 
@@ -66,3 +68,12 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a version whose last quarter is another's text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return fingerprints.compare_with_next(docs, fingerprints.learn_lexicon(docs))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from those outside the held-out seventh."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(7, 2))
+    model, rare = language_model.learn(docs.where("NOT held_out"))
+    scored = language_model.score(docs, model, rare)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+                         "base_score", "score")

@@ -74,6 +74,11 @@ def row_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Reco
             yield batch.slice(start, rows)
 
 
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of the hash's base and of its inverse, modulo 2**64."""
+    return _powers(max(23, int(count).bit_length()))
+
+
 @lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
@@ -95,7 +100,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPAC
     edge[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    up, down = _powers(max(23, int(len(data)).bit_length()))
+    up, down = powers(len(data))
     fold = np.arange(1, 257, dtype=np.uint64)
     if lower:
         fold[65:91] += np.uint64(32)
