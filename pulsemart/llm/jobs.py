@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, toxicity, vector_search
+from pulsemart.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, surrogates, toxicity, vector_search
 from pulsemart.sources.raw import read_table
 
 
@@ -64,6 +64,13 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for personal data, and the list of what was replaced.
+    The key comes from PRIVACY_KEY."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_private(docs, os.environ.get("PRIVACY_KEY", "corpus"))
+
+
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a version whose last quarter is another's text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
