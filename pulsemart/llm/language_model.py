@@ -125,7 +125,7 @@ def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFram
     """``slot`` and ``count``: how often each symbol followed each context."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = context_sizes(bits) << BITS
-        seen = np.zeros(sizes.sum(), np.int64)
+        seen, one = np.zeros(sizes.sum(), np.int32), np.int32(1)
         for batch in batches:
             for _, data, offsets in blocks(batch.column("text")):
                 found = tokens(data, offsets)
@@ -133,12 +133,13 @@ def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFram
                 scored = np.ones(len(stream), bool)
                 for i in range(1, LEAD + 1):
                     scored[start[:-1] - i] = False
-                for slots, size, begin in zip(contexts(stream, bits), sizes, np.cumsum(sizes) - sizes):
-                    seen[begin : begin + size] += np.bincount((slots + stream)[scored] - begin, minlength=size)
+                for slots in contexts(stream, bits):
+                    np.add.at(seen, (slots + stream)[scored], one)
         slot = np.flatnonzero(seen)
         for i in range(0, len(slot), 100_000):
             part = slot[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], names=["slot", "count"])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part].astype(np.int64))],
+                                             names=["slot", "count"])
 
     return docs.select("text").mapInArrow(run, "slot int, count long").groupBy("slot").agg(F.sum("count").alias("count"))
 
@@ -158,7 +159,7 @@ def votes(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.round(odds), -127, 127).astype(np.int8)
 
 
-def learn(docs: DataFrame, context_bits: int = 17, most_words: int = 2_000_000) -> tuple[Model, DataFrame]:
+def learn(docs: DataFrame, context_bits: int = 19, most_words: int = 2_000_000) -> tuple[Model, DataFrame]:
     """The model of all texts of ``docs`` (text), and the counts (word, count) of the rare words.
 
     Frequent words are those that make up at least one in ``most_words`` tokens, so there
@@ -180,7 +181,9 @@ def learn(docs: DataFrame, context_bits: int = 17, most_words: int = 2_000_000)
     seen = np.zeros(context_sizes(context_bits).sum() << BITS, np.float32)
     table = _count_contexts(docs, symbols, context_bits).toArrow()
     seen[np.asarray(table.column("slot"), np.int64)] = np.asarray(table.column("count"), np.int64)
-    model = Model(votes(seen.reshape(-1, 1 << BITS)).reshape(-1), context_bits, symbols, hashes.view(np.uint64)[order],
+    seen = seen.reshape(-1, 1 << BITS)
+    held = np.concatenate([votes(seen[i : i + (1 << 16)]) for i in range(0, len(seen), 1 << 16)])
+    model = Model(held.reshape(-1), context_bits, symbols, hashes.view(np.uint64)[order],
                   count[order], ends, total, distinct)
     return model, words.where(F.col("count") < least)
 
