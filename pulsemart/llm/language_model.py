@@ -24,13 +24,13 @@ from pulsemart.llm.text import Tokens, blocks, mix, powers, tokens
 from pulsemart.session import new_run_dir
 
 #: Preceding bytes in each predictor's context; the last one sees the word so far, whatever its length.
-ORDERS = (1, 3, 5)
+ORDERS = (3, 5)
 LEAD = max(ORDERS)
 #: Symbols: end of text, space, the most common bytes, and one for every other byte.
 END, SPACE, OTHER, BITS = 0, 1, 63, 6
 #: Times a word's beginning must have been seen for it to be trusted most, and the weights
 #: (in tenths) the predictors begin with when it was not, and when it was.
-SURE, WEIGHTS = 5, ((0.031, 0.036, 0.033, 0.029), (0.0, 0.04, 0.036, 0.037))
+SURE, WEIGHTS = 5, ((0.045, 0.045, 0.035), (0.04, 0.036, 0.037))
 _LOG10 = float(np.log(10))
 
 
@@ -81,22 +81,26 @@ def contexts(stream: np.ndarray, bits: int) -> list[np.ndarray]:
     """For every place of the stream, where each predictor's votes for its context begin."""
     sizes = context_sizes(bits)
     begins = np.cumsum(sizes) - sizes
-    value, values = np.zeros(len(stream), np.uint64), []
+
+    def slot(value: np.ndarray, i: int) -> np.ndarray:
+        value = value * np.uint64(0x9E3779B97F4A7C15)
+        value >>= np.uint64(65 - int(sizes[i]).bit_length())
+        return (value.astype(np.int32) + np.int32(begins[i])) << np.int32(BITS)
+
+    value, slots = np.zeros(len(stream), np.uint64), []
     for back in range(1, LEAD + 1):
         value[back:] |= stream[:-back].astype(np.uint64) << np.uint64(BITS * (back - 1))
         if back in ORDERS:
-            values.append(value.copy())
+            slots.append(slot(value, len(slots)))
     up, down = powers(len(stream))
-    total = np.zeros(len(stream), np.uint64)
-    np.cumsum((stream[:-1] + np.uint64(1)) * up[: len(stream) - 1], out=total[1:])
-    word = np.zeros(len(stream), np.int64)  # where the word began that a place continues
-    word[1:] = np.where(stream[:-1] <= SPACE, np.arange(1, len(stream)), 0)
+    value[:1] = 0
+    np.cumsum((stream[:-1] + np.uint64(1)) * up[: len(stream) - 1], out=value[1:])
+    word = np.zeros(len(stream), np.int32)  # where the word began that a place continues
+    word[1:] = np.where(stream[:-1] <= SPACE, np.arange(1, len(stream), dtype=np.int32), 0)
     word = np.maximum.accumulate(word)
-    values.append((total - total[word]) * down[word])
-    slots = []
-    for value, size, begin in zip(values, sizes, begins):
-        hashed = value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - int(size).bit_length())
-        slots.append(((hashed.astype(np.int32) + np.int32(begin)) << BITS).astype(np.int32))
+    value -= value[word]
+    value *= down[word]
+    slots.append(slot(value, len(slots)))
     return slots
 
 
@@ -127,7 +131,7 @@ def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFram
         sizes = context_sizes(bits) << BITS
         seen, one = np.zeros(sizes.sum(), np.int32), np.int32(1)
         for batch in batches:
-            for _, data, offsets in blocks(batch.column("text")):
+            for _, data, offsets in blocks(batch.column("text"), 2 << 20):
                 found = tokens(data, offsets)
                 stream, start = symbol_stream(_lower(data), found, len(offsets) - 1, symbols)
                 scored = np.ones(len(stream), bool)
@@ -141,7 +145,7 @@ def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part].astype(np.int64))],
                                              names=["slot", "count"])
 
-    return docs.select("text").mapInArrow(run, "slot int, count long").groupBy("slot").agg(F.sum("count").alias("count"))
+    return docs.select("text").mapInArrow(run, "slot int, count long").groupBy("slot").agg(F.sum("count").cast("float").alias("count"))
 
 
 def votes(counts: np.ndarray) -> np.ndarray:
@@ -180,7 +184,9 @@ def learn(docs: DataFrame, context_bits: int = 19, most_words: int = 2_000_000)
     order = np.argsort(hashes.view(np.uint64))
     seen = np.zeros(context_sizes(context_bits).sum() << BITS, np.float32)
     table = _count_contexts(docs, symbols, context_bits).toArrow()
-    seen[np.asarray(table.column("slot"), np.int64)] = np.asarray(table.column("count"), np.int64)
+    for part in table.to_batches():
+        seen[np.asarray(part.column(0))] = np.asarray(part.column(1))
+    del table
     seen = seen.reshape(-1, 1 << BITS)
     held = np.concatenate([votes(seen[i : i + (1 << 16)]) for i in range(0, len(seen), 1 << 16)])
     model = Model(held.reshape(-1), context_bits, symbols, hashes.view(np.uint64)[order],
@@ -196,8 +202,10 @@ def mixed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: in
     context before it, but its weights begin anew, so a text's score doesn't depend on others.
     Two sets of weights take turns, by whether the word so far is well known.
     """
-    slots = [slot >> BITS for slot in contexts(stream, model.context_bits)]
-    votes = model.votes.reshape(-1, 1 << BITS)
+    slots, place = contexts(stream, model.context_bits), np.arange(BITS)[:, None]
+    # Each symbol's six decisions: where a context keeps its vote on them, and the sides taken.
+    nodes = (1 << place | np.arange(1 << BITS) >> BITS - place).astype(np.int32)
+    sides = (2 * (np.arange(1 << BITS) >> BITS - 1 - place & 1) - 1).astype(np.float32)
     end = start[1:] - LEAD
     pieces = -(-(end - start[:-1]) // segment)
     text = np.repeat(np.arange(len(end)), pieces)
@@ -206,40 +214,34 @@ def mixed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: in
     order = np.argsort(-size, kind="stable")
     text, at, size = text[order], at[order], size[order]
     active = len(size) - np.searchsorted(size[::-1], np.arange(segment), "right")
-    weights = np.empty((BITS, 2, len(slots), len(size)), np.float32)
-    weights[:] = np.array(WEIGHTS)[:, :, None]
-    total, lane = np.zeros(len(size)), np.arange(len(size)) << BITS
-    for step in range(int(size[0]) if len(size) else 0):
-        n = active[step]
-        here = at[:n] + step
-        symbol = stream[here].astype(np.int64)
-        # A context's votes lie together: one look into the large table for each byte, not one for each bit.
-        held = [votes.take(slot[here], 0).reshape(-1) for slot in slots]
-        own = lane[:n]
-        sure = held[-1].take(own).astype(np.float32)
-        unsure = 1 - sure
-        node, miss = np.ones(n, np.int64), np.ones(n, np.float32)
-        for place in range(BITS):
-            bit = symbol >> BITS - 1 - place & 1
-            new, known = weights[place, :, :, :n]
-            at_node = own + node
-            each, mean = [], 0
-            for row, w0, w1 in zip(held, new, known):
-                vote = row.take(at_node).astype(np.float32)
-                mean = mean + vote * (w0 * unsure + w1 * sure)
-                each.append(vote)
-            sign = (2 * bit - 1).astype(np.float32)
-            wrong = np.exp(np.clip(-sign * mean, -14, 14))
-            miss *= 1 + wrong
-            slope = sign * (rate * wrong / (1 + wrong))
-            for side, chosen in ((slope * unsure, new), (slope * sure, known)):
-                for w, vote in zip(chosen, each):
-                    w += side * vote
-            node = 2 * node + bit
-        total[:n] -= np.log(miss)
+    total = np.zeros(len(size))
+    for first in range(0, len(size), 4096):  # as many segments as fit a processor's cache
+        lanes = slice(first, min(first + 4096, len(size)))
+        weights = np.empty((2, len(slots), BITS, lanes.stop - first), np.float32)
+        weights[:] = np.array(WEIGHTS)[:, :, None, None]
+        for step in range(int(size[first])):
+            n = min(active[step], lanes.stop) - first
+            here = at[first : first + n] + step
+            symbol = stream.take(here, mode="clip")
+            node, side = nodes.take(symbol, 1, mode="clip"), sides.take(symbol, 1, mode="clip")
+            held = [slot.take(here, mode="clip") for slot in slots]
+            each = [model.votes.take(slot + node, mode="clip").astype(np.float32) for slot in held]
+            sure = model.votes.take(held[-1], mode="clip").astype(np.float32)
+            unsure, mean = 1 - sure, np.zeros((BITS, n), np.float32)
+            for vote, new, known in zip(each, *weights[..., :n]):
+                mean += vote * (new * unsure + known * sure)
+            mean *= side
+            wrong = np.exp(np.minimum(np.maximum(-mean, -14), 14))
+            miss = 1 + wrong
+            total[first : first + n] -= np.log(miss.prod(0))
+            slope = side * (wrong / miss) * np.float32(rate)
+            for part, chosen in ((slope * unsure, weights[0]), (slope * sure, weights[1])):
+                for w, vote in zip(chosen[..., :n], each):
+                    w += part * vote
+    result = np.bincount(text, total, len(end))
     spelled = 256 - int((model.symbols != OTHER).sum())  # a byte without a symbol of its own is any of these
     others = np.concatenate([[0], np.cumsum(stream == OTHER)])
-    result = np.bincount(text, total, len(end)) - (others[end] - others[start[:-1]]) * np.log(spelled)
+    result -= (others[end] - others[start[:-1]]) * np.log(spelled)
     return result / _LOG10
 
 
@@ -255,7 +257,7 @@ def score(docs: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in blocks(batch.column("text"), 6 << 20):
+            for first, data, offsets in blocks(batch.column("text"), 4 << 20):
                 texts = len(offsets) - 1
                 found = tokens(data, offsets, lower=True)
                 stream, start = symbol_stream(_lower(data), found, texts, model.symbols)

@@ -76,7 +76,7 @@ def row_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Reco
 
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``count`` powers of the hash's base and of its inverse, modulo 2**64."""
-    return _powers(max(23, int(count).bit_length()))
+    return _powers(max(21, int(count).bit_length()))
 
 
 @lru_cache(maxsize=1)
