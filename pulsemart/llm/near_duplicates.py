@@ -118,14 +118,15 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int = 32,
-                         smallest: int = 3) -> DataFrame:
+                         smallest: int = 3, brief_passes: int = 2) -> DataFrame:
     """``node`` and ``label`` of every text of ``docs`` that resembles another one.
 
     Texts (by ``text_key``) with the same label are linked by a chain of texts of which
     neighbours have at least ``similarity`` (1 - word edits / words of the longer one).
     In each bucket of a shared key all texts are compared with one of them, not
-    pairwise. Further passes compare what is still apart in a bucket with another text,
-    until a pass finds no link.
+    pairwise. The first ``brief_passes`` compare a text in one of its buckets only, which already
+    joins large groups. Further passes compare whatever is still apart in any bucket, each time
+    with another text, until a pass finds no link.
     """
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
 
@@ -153,11 +154,16 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int
         order = F.col("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
         pivot = known.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "label")).alias("pivot"),
                                          F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        pairs = (known.join(pivot, "key").where("label <> pivot.label")
-                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+        apart = known.join(pivot, "key").where("label <> pivot.label").select("node", "pivot")
+        if turn < brief_passes:
+            apart = apart.groupBy("node").agg(F.min("pivot").alias("pivot"))
+        pairs = apart.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
         found = stored(_links(pairs, held, similarity), f"{run_dir}/links-{turn}")
         if found.isEmpty():
-            return labels
+            if turn >= brief_passes:
+                return labels
+            turn = brief_passes
+            continue
         links = found if links is None else links.union(found)
         labels = connected_components(links, f"{run_dir}/labels-{turn}")
         turn += 1
