@@ -2,13 +2,13 @@
 
 from pulsemart.functions.columns import (
     age_in_years, cast_columns, clock_text, close_open_end, epoch_start, epoch_to_timestamp,
-    errors_empty, format_clock, int_to_date, json_path, json_text, parse_integer, parse_number,
-    rounded_mean, season, shift_years, surrogate_key, time_of_day, timestamp_to_epoch,
+    format_clock, int_to_date, json_path, json_text, parse_integer,
+    rounded_mean, season, shift_years, surrogate_key, time_of_day,
 )
 
 __all__ = [
     "age_in_years", "cast_columns", "clock_text", "close_open_end", "epoch_start",
-    "epoch_to_timestamp", "errors_empty", "format_clock", "int_to_date", "json_path", "json_text",
-    "parse_integer", "parse_number", "rounded_mean", "season", "shift_years", "surrogate_key",
-    "time_of_day", "timestamp_to_epoch",
+    "epoch_to_timestamp", "format_clock", "int_to_date", "json_path", "json_text",
+    "parse_integer", "rounded_mean", "season", "shift_years", "surrogate_key",
+    "time_of_day",
 ]

@@ -31,19 +31,17 @@ def parse_integer(text: ColumnOrName, type_name: str = "bigint") -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(type_name))
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """Text to a double, NULL when it is not a number."""
-    return _col(text).try_cast("double")
+def representable(epoch: ColumnOrName) -> Column:
+    """Whether a timestamp, which counts microseconds in 64 bits, can hold these epoch seconds."""
+    return _col(epoch).between(-(2**63 // 10**6), 2**63 // 10**6 - 1)
 
 
 def epoch_to_timestamp(epoch: ColumnOrName) -> Column:
-    """Epoch seconds (bigint) to a zoneless UTC timestamp, whatever the session zone."""
-    return F.timestamp_add("SECOND", _col(epoch), epoch_start())
+    """Epoch seconds (bigint) to a zoneless UTC timestamp, whatever the session zone.
 
-
-def timestamp_to_epoch(ts: ColumnOrName) -> Column:
-    """Zoneless timestamp to whole epoch seconds, rounded down."""
-    return F.floor(F.timestamp_diff("MICROSECOND", epoch_start(), _col(ts)) / F.lit(1_000_000)).cast("bigint")
+    NULL for an epoch that no timestamp can hold, as broken device clocks send them.
+    """
+    return F.when(representable(epoch), F.timestamp_add("SECOND", _col(epoch), epoch_start()))
 
 
 def format_clock(hour: ColumnOrName, minute: ColumnOrName, second: ColumnOrName) -> Column:
@@ -125,12 +123,6 @@ def close_open_end(end: ColumnOrName, as_of: str | None) -> Column:
     return F.coalesce(_col(end), bound)
 
 
-def errors_empty(meta: ColumnOrName) -> Column:
-    """True when a loader envelope is NULL or reports no errors."""
-    m = _col(meta)
-    return m.isNull() | (F.coalesce(F.size(m["errors"]), F.lit(-1)) == 0)
-
-
 def cast_columns(df, spec: dict[str, str], lenient: bool = False):
     """Cast the named columns to the given types (``try_cast`` when lenient); others unchanged."""
     cols = []

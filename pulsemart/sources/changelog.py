@@ -27,15 +27,14 @@ def snapshot_changes(snapshots: DataFrame, key: str = "user_id", at: str = "snap
 
     Returns ``key, changed_at, op`` and the attributes of the later copy
     (NULL for deletes). An update is any attribute that differs, NULL equal
-    to NULL and text compared exactly; unchanged keys give no row, and the
-    first copy has nothing to compare with.
+    to NULL and text compared exactly; unchanged keys give no row, and all
+    keys of the first copy are inserts, so that the log holds every key ever seen.
     """
     instants = snapshots.select(at).distinct()
     order = Window.orderBy(at)
     pairs = instants.select(F.col(at).alias("_later"), F.lag(at).over(order).alias("_earlier"))
     # ``pairs`` has one row per copy (a few per day); joining it is a lookup.
     later = (snapshots.join(F.broadcast(pairs), F.col(at) == F.col("_later"))
-             .where(F.col("_earlier").isNotNull())
              .select(F.col(key).alias("_k"), F.col("_later").alias("_pair"),
                      *[F.col(c).alias(f"n_{c}") for c in attributes]))
     earlier = (snapshots.join(F.broadcast(pairs), F.col(at) == F.col("_earlier"))
