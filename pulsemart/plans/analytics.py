@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.columns import (
     age_in_years, epoch_to_timestamp, parse_integer, rounded_mean, season,
 )
-from pulsemart.operators.temporal import point_in_time_join, valid_at
+from pulsemart.operators.temporal import covers, valid_at
 
 #: Countries of residence counted as Europe on the dashboard.
 EUROPEAN_COUNTRIES = ["Arvandia", "Belmora", "Calvessa", "Doranth", "Elbrecht", "Fenmarch",
@@ -138,37 +138,24 @@ def unmatched_readings(staged: DataFrame, users: DataFrame, activities: DataFram
 
     Reasons, in order: ``unknown_user`` (no version has its user id),
     ``no_user_version`` (none covers its time), ``unknown_activity``,
-    ``no_activity_version``. Only semi and anti joins are used, so every
-    reading appears at most once and repeats stay repeats; the user joins are
-    salted so a hot user spreads over ``salt_buckets`` tasks.
+    ``no_activity_version``. Each reading meets at most one row per dimension, which lists the
+    spans of all versions, so one pass finds every reason and repeats stay repeats. The joins are salted:
+    a hot user or activity, or readings without any id, spread over ``salt_buckets`` tasks.
     """
-    epoch = parse_integer("timestamp")
-    r = staged.withColumn("_t", epoch_to_timestamp(epoch))
     end = F.coalesce(F.col("end_date"), F.lit(as_of).cast("timestamp_ntz"))
-    u = users.select(F.col("user_id").alias("_uid"), F.col("start_date").alias("_us"), end.alias("_ue"))
-    a = activities.select(F.col("activity_id").alias("_aid"), F.col("start_date").alias("_as"),
-                          end.alias("_ae"))
-    u_ids = u.select("_uid").distinct()
-    a_ids = a.select("_aid").distinct()
-
-    def covered(events: DataFrame, how: str, versions: DataFrame, key: str, vkey: str,
-                start: str, stop: str, salt: int) -> DataFrame:
-        return point_in_time_join(events, versions, event_key=key, version_key=vkey, time_col="_t",
-                                  start_col=start, end_col=stop, bounds=bounds, how=how,
-                                  salt_buckets=salt)
-
-    no_user = covered(r, "left_anti", u, "user_id", "_uid", "_us", "_ue", salt_buckets)
-    with_user = covered(r, "left_semi", u, "user_id", "_uid", "_us", "_ue", salt_buckets)
-    no_act = covered(with_user, "left_anti", a, "activity_id", "_aid", "_as", "_ae", 1)
-
-    user_reason = (no_user.join(u_ids, no_user["user_id"] == u_ids["_uid"], "left")
-                   .withColumn("reason", F.when(F.col("_uid").isNull(), "unknown_user")
-                               .otherwise("no_user_version")))
-    act_reason = (no_act.join(F.broadcast(a_ids), no_act["activity_id"] == a_ids["_aid"], "left")
-                  .withColumn("reason", F.when(F.col("_aid").isNull(), "unknown_activity")
-                              .otherwise("no_activity_version")))
-    cols = ["user_id", "timestamp", "activity_id", "heart_rate", "extracted_at", "reason"]
-    return user_reason.select(*cols).unionByName(act_reason.select(*cols))
+    time = epoch_to_timestamp(parse_integer("timestamp"))
+    columns = ["user_id", "timestamp", "activity_id", "heart_rate", "extracted_at"]
+    found = staged.select(*columns, time.alias("_t"), F.pmod(F.xxhash64("*"), F.lit(salt_buckets)).alias("_salt"))
+    reason = F.lit(None).cast("string")
+    for kind, versions in (("activity", activities), ("user", users)):
+        spans = (versions.groupBy(F.col(f"{kind}_id").cast("string").alias("_id"))
+                 .agg(F.collect_list(F.struct(F.col("start_date").alias("start"), end.alias("end"))).alias(f"_{kind}"))
+                 .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+        found = found.join(spans, (F.col(f"{kind}_id") == F.col("_id")) & (F.col("_salt") == F.col("_part")), "left").drop("_id", "_part")
+        valid = F.exists(f"_{kind}", lambda span: covers(F.col("_t"), span["start"], span["end"], bounds))
+        reason = (F.when(F.col(f"_{kind}").isNull(), f"unknown_{kind}")
+                  .when(~F.coalesce(valid, F.lit(False)), f"no_{kind}_version").otherwise(reason))
+    return found.select(*columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def users_as_of(users: DataFrame, at: str = DEFAULT_COHORT_AT) -> DataFrame:
@@ -207,18 +194,11 @@ def daily_user_summary(star: DataFrame) -> DataFrame:
     """
     day = F.to_date("event_datetime").alias("event_date")
     hr = F.col("heart_rate")
-    base = star.select("user_id", day, "user_key", "activity_id", "activity_name", "latitude",
-                       "longitude", "heart_rate")
-    stats = base.groupBy("user_id", "event_date").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_distinct("activity_name").alias("activities"),
-        F.min(hr).alias("min_heart_rate"), F.max(hr).alias("max_heart_rate"),
-        F.avg(hr).alias("avg_heart_rate"))
-    exercises = (base.select("user_id", "event_date", "user_key", "activity_id", "latitude", "longitude")
-                 .distinct().groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("exercises")))
-    keys = ["user_id", "event_date"]
-    return (stats.join(exercises, [stats[k].eqNullSafe(exercises[k]) for k in keys])
-            .select(stats["user_id"], stats["event_date"], "readings", "exercises", "activities",
-                    "min_heart_rate", "max_heart_rate", "avg_heart_rate"))
+    exercise = F.struct("user_key", "activity_id", "latitude", "longitude")
+    return star.groupBy("user_id", day).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct(exercise).alias("exercises"),
+        F.count_distinct("activity_name").alias("activities"), F.min(hr).alias("min_heart_rate"),
+        F.max(hr).alias("max_heart_rate"), F.avg(hr).alias("avg_heart_rate"))
 
 
 def extract_lag_by_day(staged: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:

@@ -177,6 +177,11 @@ def check_dim_end_after_start(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.dim_end_after_start(_dims(Warehouse(spark, raw_dir)))
 
 
+def check_reading_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar days on which no reading arrived, and readings dated outside the calendar."""
+    return checks.reading_days(Warehouse(spark, raw_dir).staged_readings)
+
+
 def check_dates_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days of 1900-2099 missing from the calendar."""
     return checks.dates_coverage(Warehouse(spark, raw_dir).dim_dates)

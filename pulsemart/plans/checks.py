@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.functions.columns import parse_integer
+from pulsemart.functions.columns import epoch_to_timestamp, parse_integer
 from pulsemart.operators import quality as q
 from pulsemart.operators.calendar import CALENDAR_DAYS, DAY_SECONDS
 from pulsemart.plans.suites import (
@@ -47,10 +47,24 @@ def readings_epoch_range(raw: DataFrame, lo: int = EPOCH_MIN, hi: int = EPOCH_MA
 
 
 def readings_heart_rate_range(raw: DataFrame, lo: int = 5, hi: int = 300) -> DataFrame:
-    hr = parse_integer("heart_rate")
+    """Readings whose heart rate is an integer out of range; one too large for the column is NULL there."""
+    hr = parse_integer("heart_rate", "decimal(38,0)")
     return (raw.select("_raw_id", "user_id", hr.alias("_hr"))
             .where(F.col("_hr").isNotNull() & ~F.col("_hr").between(lo, hi))
-            .select("_raw_id", "user_id", F.col("_hr").cast("int").alias("heart_rate")))
+            .select("_raw_id", "user_id", F.col("_hr").try_cast("int").alias("heart_rate")))
+
+
+def reading_days(staged: DataFrame, first: str = "1900-01-01", last: str = "2099-12-31") -> DataFrame:
+    """Days between the first and the last reading on which none arrived, and the number of
+    readings dated outside the calendar (``first`` to ``last``), such as broken clocks send."""
+    day = F.to_date(epoch_to_timestamp(parse_integer("timestamp")))
+    counts = (staged.groupBy(F.when(day.between(F.lit(first).cast("date"), F.lit(last).cast("date")), day).alias("event_date"))
+              .agg(F.count(F.lit(1)).alias("readings")))
+    span = counts.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    empty = (span.select(F.explode(F.sequence("first", "last")).alias("event_date")).join(counts, "event_date", "left_anti")
+             .select("event_date", F.lit("no_readings").alias("problem"), F.lit(0).cast("bigint").alias("readings")))
+    outside = counts.where("event_date IS NULL").select("event_date", F.lit("outside_calendar").alias("problem"), "readings")
+    return empty.union(outside)
 
 
 def readings_source_path(raw: DataFrame, pattern: str = LAKE_PATH_PATTERN) -> DataFrame:

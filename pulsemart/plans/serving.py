@@ -47,6 +47,8 @@ STAR_COLUMNS = ["user_key", "activity_key", "event_datetime", "heart_rate", "avg
 ACTIVITY_BROADCAST_ROWS = 100_000
 #: Salt factor for the user as-of join (spreads a hot user over this many tasks).
 USER_JOIN_SALT = 8
+#: Tasks that share one activity's readings: there are few activities, so each has many.
+ACTIVITY_JOIN_SALT = 64
 
 
 def dim_users(staged_users: DataFrame, delete_policy: str = "all_versions") -> DataFrame:
@@ -131,7 +133,8 @@ def fact_heart_rates(staged_readings: DataFrame, users: DataFrame, activities: D
                                 bounds=bounds, how=how, salt_buckets=user_salt)
     joined = point_in_time_join(joined, a, event_key="activity_id", version_key="_a_id",
                                 time_col="event_datetime", start_col="_a_start", end_col="_a_end",
-                                bounds=bounds, how=how, broadcast_versions=a_small)
+                                bounds=bounds, how=how, broadcast_versions=a_small,
+                                salt_buckets=1 if a_small else ACTIVITY_JOIN_SALT)
     joined = joined.withColumn("event_date", F.to_date("event_datetime"))
     keys = EXERCISE_KEYS if how == "inner" else ["user_id", *EXERCISE_KEYS]
     stats = exercise_window_stats(joined, keys)
@@ -159,9 +162,10 @@ def star_view(fact: DataFrame, users: DataFrame, activities: DataFrame,
                else broadcast_activities)
     facts = fact.select("user_key", "activity_key", "event_date", "event_time", "event_datetime",
                         "heart_rate", "avg_heart_rate", "latitude", "longitude")
-    out = (salted_join(facts, u, "user_key", buckets=USER_JOIN_SALT,
-                       salt_by=["event_datetime", "latitude", "longitude"])
-           .join(F.broadcast(a) if a_small else a, "activity_key"))
+    spread_by = ["event_datetime", "latitude", "longitude"]
+    out = salted_join(facts, u, "user_key", buckets=USER_JOIN_SALT, salt_by=spread_by)
+    out = (out.join(F.broadcast(a), "activity_key") if a_small
+           else salted_join(out, a, "activity_key", buckets=ACTIVITY_JOIN_SALT, salt_by=spread_by))
     if dates is None:
         out = (out.where((F.col("event_date") >= F.lit(CALENDAR_START).cast("date"))
                          & (F.col("event_date") < F.lit(CALENDAR_END).cast("date")))

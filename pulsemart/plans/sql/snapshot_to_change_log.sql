@@ -2,8 +2,7 @@ WITH pairs AS (
     SELECT snapshot_at AS later, LAG(snapshot_at) OVER (ORDER BY snapshot_at) AS earlier
     FROM (SELECT DISTINCT snapshot_at FROM user_snapshots)
 ),
-n AS (SELECT s.*, p.later AS pair FROM user_snapshots s JOIN pairs p ON s.snapshot_at = p.later
-      WHERE p.earlier IS NOT NULL),
+n AS (SELECT s.*, p.later AS pair FROM user_snapshots s JOIN pairs p ON s.snapshot_at = p.later),
 o AS (SELECT s.*, p.later AS pair FROM user_snapshots s JOIN pairs p ON s.snapshot_at = p.earlier),
 both_sides AS (
     SELECT coalesce(n.user_id, o.user_id) AS user_id, coalesce(n.pair, o.pair) AS changed_at,
