@@ -118,15 +118,15 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int = 32,
-                         smallest: int = 3, brief_passes: int = 2) -> DataFrame:
-    """``node`` and ``label`` of every text of ``docs`` that resembles another one.
+                         smallest: int = 3, brief_passes: int = 2, pivots: int = 4) -> DataFrame:
+    """``node`` and ``label`` of every text of ``docs`` that shares a key with another one.
 
     Texts (by ``text_key``) with the same label are linked by a chain of texts of which
     neighbours have at least ``similarity`` (1 - word edits / words of the longer one).
-    In each bucket of a shared key all texts are compared with one of them, not
+    In each bucket of a shared key all texts are compared with a few of them, not
     pairwise. The first ``brief_passes`` compare a text in one of its buckets only, which already
     joins large groups. Further passes compare whatever is still apart in any bucket, each time
-    with another text, until a pass finds no link.
+    with ``pivots`` others, until a pass finds no link.
     """
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
 
@@ -147,26 +147,31 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int
     wanted = shared.select("node").distinct()
     held = stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").cast("binary").alias("text")),
                   f"{run_dir}/texts")
-    labels, links, turn = shared.select("node", F.col("node").alias("label")).limit(0), None, 0
+    labels, turn = stored(wanted.select("node", F.col("node").alias("label")), f"{run_dir}/labels"), 0
     while True:
-        known = shared.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-        # The first pass takes the same text in all of a group's buckets, later ones a different one in each.
-        order = F.col("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
-        pivot = known.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "label")).alias("pivot"),
-                                         F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        apart = known.join(pivot, "key").where("label <> pivot.label").select("node", "pivot")
-        if turn < brief_passes:
+        known, brief = shared.join(labels, "node"), turn < brief_passes
+        # The first pass takes the same text in all of a group's buckets, later ones different ones in each.
+        orders = [F.col("node")] if turn == 0 else [F.xxhash64("node", "key", F.lit(turn), F.lit(i)) for i in range(1 if brief else pivots)]
+        pivot = known.groupBy("key").agg(
+            F.array_distinct(F.array(*(F.min(F.struct(order.alias("order"), "node", "label")) for order in orders))).alias("pivots"),
+            F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+        apart = (known.join(pivot, "key").select("node", "label", F.explode("pivots").alias("pivot"))
+                 .where("label <> pivot.label").select("node", "pivot"))
+        if brief:
             apart = apart.groupBy("node").agg(F.min("pivot").alias("pivot"))
         pairs = apart.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
         found = stored(_links(pairs, held, similarity), f"{run_dir}/links-{turn}")
-        if found.isEmpty():
-            if turn >= brief_passes:
-                return labels
+        if not found.isEmpty():
+            # Only the groups that the new links join are looked at, not all links again.
+            ends = found.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+            joined = connected_components(ends, f"{run_dir}/joined-{turn}").toDF("label", "first")
+            labels = stored(labels.join(joined, "label", "left").select("node", F.coalesce("first", "label").alias("label")),
+                            f"{run_dir}/labels-{turn}")
+            turn += 1
+        elif brief:
             turn = brief_passes
-            continue
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, f"{run_dir}/labels-{turn}")
-        turn += 1
+        else:
+            return labels
 
 
 def duplicate_classes(docs: DataFrame, **settings: float) -> DataFrame:
