@@ -4,6 +4,9 @@ A text's five-word shingles are numbered by occurrence. For each of several hash
 functions, the few shingles with the smallest hashes, kept in text order, make one
 key. Texts whose words agree in content and order share keys, so candidates follow
 edit similarity rather than mere overlap. Candidates are then aligned word by word.
+
+Large groups are first joined by comparing each text with one other at a time. Whatever
+then still shares a key without being linked is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pulsemart.llm.text import blocks, mix, per_text, tokens
 from pulsemart.session import new_run_dir
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a text's word profile.
+PROFILE_BITS = 4096
 
 
 def text_key(text: Column) -> Column:
@@ -29,6 +34,19 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def numbered(values: np.ndarray) -> np.ndarray:
+    """``values`` with the n-th occurrence of a value made a value of its own."""
+    order = np.argsort(values, kind="stable")
+    held = values[order]
+    same = np.concatenate([[False], held[1:] == held[:-1]])[: len(held)]
+    if not same.any():
+        return values
+    place = np.arange(len(held))
+    number = np.empty(len(held), np.uint64)
+    number[order] = place - np.maximum.accumulate(np.where(same, 0, place))
+    return np.where(number > 0, mix(values + number * _STEP), values)
+
+
 def order_minhash(words: np.ndarray, sketches: int, smallest: int, shingle: int = 5) -> np.ndarray:
     """``sketches`` keys of a text given its word hashes; a text without words has none.
 
@@ -40,15 +58,7 @@ def order_minhash(words: np.ndarray, sketches: int, smallest: int, shingle: int
     grams = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         grams = grams * _STEP + words[i : i + len(grams)]
-    grams = mix(grams)
-    order = np.argsort(grams, kind="stable")
-    held = grams[order]
-    same = np.concatenate([[False], held[1:] == held[:-1]])
-    if same.any():  # the n-th occurrence of a shingle is a shingle of its own
-        place = np.arange(len(held))
-        number = np.empty(len(held), np.uint64)
-        number[order] = place - np.maximum.accumulate(np.where(same, 0, place))
-        grams = np.where(number > 0, mix(grams + number * _STEP), grams)
+    grams = numbered(mix(grams))
     smallest = min(smallest, len(grams))
     factors = mix(np.arange(1, sketches + 1, dtype=np.uint64)) | np.uint64(1)
     keys, together = [], max(1, (1 << 20) // len(grams))
@@ -117,16 +127,91 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return with_texts.mapInPandas(run, "a binary, b binary")
 
 
-def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int = 32,
-                         smallest: int = 3, brief_passes: int = 2, pivots: int = 4) -> DataFrame:
+def word_profile(words: np.ndarray) -> bytes:
+    """A bit for every word hash of a text, repeated words counting anew."""
+    bits = np.zeros(PROFILE_BITS, bool)
+    bits[(numbered(words) % np.uint64(PROFILE_BITS)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], similarity: float) -> np.ndarray:
+    """Which texts of ``a`` and ``b`` (numbers of words, rows of profiles as 64-bit numbers) can be ``similar``.
+
+    Words in common have a bit in common, unless they share it with other words of their text, so
+    the common bits and the words without a bit of their own are at least as many.
+    """
+    (size_a, bits_a), (size_b, bits_b) = a, b
+    own_a, own_b = (np.bitwise_count(x).sum(1, dtype=np.int64) for x in (bits_a, bits_b))
+    common = np.zeros((len(size_a), len(size_b)), np.uint16)
+    for x, y in zip(bits_a.T, bits_b.T):
+        common += np.bitwise_count(x[:, None] & y[None, :])
+    common = common + np.minimum((size_a - own_a)[:, None], (size_b - own_b)[None, :])
+    longer = np.maximum(size_a[:, None], size_b[None, :])
+    return longer - np.minimum(common, np.minimum(size_a[:, None], size_b[None, :])) <= np.floor((1 - similarity) * longer + 1e-9)
+
+
+def _profiles(texts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in blocks(batch.column("text").cast(pa.string())):
+                found = tokens(data, offsets)
+                at = per_text(found.text, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").slice(first, len(at) - 1), pa.array(np.diff(at)),
+                     pa.array([word_profile(found.hash[at[i] : at[i + 1]]) for i in range(len(at) - 1)], pa.binary())],
+                    names=["node", "words", "profile"])
+
+    return texts.select("node", F.col("text").cast("string").alias("text")).mapInArrow(run, "node binary, words long, profile binary")
+
+
+def _pairs_apart(known: DataFrame, texts: DataFrame, similarity: float, run_dir: str, few: int, tile: int) -> DataFrame:
+    """``a`` and ``b``: all pairs of texts that share a key (``known``: key, node, label), have
+    different labels and can be similar by their words.
+
+    Buckets of more than ``few`` texts are cut into tiles of about ``tile``, and every two tiles are
+    a piece of work of their own. Texts of a bucket's most common label aren't paired with each other.
+    """
+    sizes = known.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.sum("size").alias("size"), F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
+    apart = stored(known.join(sizes.drop("labels"), "key"), f"{run_dir}/apart")
+    small, large = apart.where(F.col("size") <= few).select("key", "node", "label"), apart.where(F.col("size") > few)
+    pairs = small.toDF("key", "a", "x").join(small.toDF("key", "b", "y"), "key").where("a < b AND x <> y").select("a", "b")
+
+    tiles = lambda size: F.ceil(size / tile).cast("int")
+    rest, main = tiles(F.col("size") - F.col("main.size")), tiles(F.col("main.size"))
+    place, is_main = F.xxhash64("node"), F.col("label") == F.col("main.label")
+    own = F.when(is_main, rest + F.pmod(place, main)).otherwise(F.pmod(place, rest)).cast("int")
+    others = F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)
+    dealt = (large.select("key", "node", "label", own.alias("tile"), others.alias("others"))
+             .join(_profiles(texts.join(large.select("node").distinct(), "node", "left_semi")), "node")
+             .select("*", F.explode("others").alias("other")).drop("others")
+             .withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other")}).drop("other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, label = (np.array(table.column(x).to_pylist(), object) for x in ("node", "label"))
+        size, own = (np.asarray(table.column(x)) for x in ("words", "tile"))
+        bits = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint64).reshape(len(node), -1)
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        number = np.unique(label, return_inverse=True)[1]
+        wanted = may_be_similar((size[left], bits[left]), (size[right], bits[right]), similarity)
+        wanted &= number[left][:, None] != number[right][None, :]
+        x, y = np.nonzero(np.triu(wanted) if i == j else wanted)
+        x, y = node[left[x]], node[right[y]]
+        return pa.table({"a": pa.array(np.where(x < y, x, y), pa.binary()), "b": pa.array(np.where(x < y, y, x), pa.binary())})
+
+    return pairs.union(dealt.groupBy("key", "i", "j").applyInArrow(compare, "a binary, b binary")).distinct()
+
+
+def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int = 32, smallest: int = 3,
+                         brief_passes: int = 3, few: int = 12, tile: int = 512) -> DataFrame:
     """``node`` and ``label`` of every text of ``docs`` that shares a key with another one.
 
     Texts (by ``text_key``) with the same label are linked by a chain of texts of which
     neighbours have at least ``similarity`` (1 - word edits / words of the longer one).
-    In each bucket of a shared key all texts are compared with a few of them, not
-    pairwise. The first ``brief_passes`` compare a text in one of its buckets only, which already
-    joins large groups. Further passes compare whatever is still apart in any bucket, each time
-    with ``pivots`` others, until a pass finds no link.
+    Up to ``brief_passes`` passes compare a text with one other of one of its buckets, which already
+    joins large groups. Then all pairs that share a key and are still apart are compared;
+    ``few`` and ``tile`` say how buckets are cut for that and don't change the result.
     """
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
 
@@ -147,31 +232,33 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int
     wanted = shared.select("node").distinct()
     held = stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").cast("binary").alias("text")),
                   f"{run_dir}/texts")
-    labels, turn = stored(wanted.select("node", F.col("node").alias("label")), f"{run_dir}/labels"), 0
-    while True:
-        known, brief = shared.join(labels, "node"), turn < brief_passes
-        # The first pass takes the same text in all of a group's buckets, later ones different ones in each.
-        orders = [F.col("node")] if turn == 0 else [F.xxhash64("node", "key", F.lit(turn), F.lit(i)) for i in range(1 if brief else pivots)]
-        pivot = known.groupBy("key").agg(
-            F.array_distinct(F.array(*(F.min(F.struct(order.alias("order"), "node", "label")) for order in orders))).alias("pivots"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        apart = (known.join(pivot, "key").select("node", "label", F.explode("pivots").alias("pivot"))
-                 .where("label <> pivot.label").select("node", "pivot"))
-        if brief:
-            apart = apart.groupBy("node").agg(F.min("pivot").alias("pivot"))
-        pairs = apart.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+    labels = stored(wanted.select("node", F.col("node").alias("label")), f"{run_dir}/labels")
+
+    def linked(pairs: DataFrame, turn: int) -> DataFrame | None:
+        """The labels after comparing ``pairs``; None if no pair is similar."""
         found = stored(_links(pairs, held, similarity), f"{run_dir}/links-{turn}")
-        if not found.isEmpty():
-            # Only the groups that the new links join are looked at, not all links again.
-            ends = found.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-            joined = connected_components(ends, f"{run_dir}/joined-{turn}").toDF("label", "first")
-            labels = stored(labels.join(joined, "label", "left").select("node", F.coalesce("first", "label").alias("label")),
-                            f"{run_dir}/labels-{turn}")
-            turn += 1
-        elif brief:
-            turn = brief_passes
-        else:
-            return labels
+        if found.isEmpty():
+            return None
+        # Only the groups that the new links join are looked at, not all links again.
+        ends = found.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        joined = connected_components(ends, f"{run_dir}/joined-{turn}").toDF("label", "first")
+        return stored(labels.join(joined, "label", "left").select("node", F.coalesce("first", "label").alias("label")),
+                      f"{run_dir}/labels-{turn}")
+
+    for turn in range(brief_passes):
+        known = shared.join(labels, "node")
+        # The first pass takes the same text in all of a group's buckets, later ones different ones in each.
+        order = F.col("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
+        pivot = known.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "label")).alias("pivot"),
+                                         F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+        apart = (known.join(pivot.select("key", "pivot"), "key").where("label <> pivot.label")
+                 .groupBy("node").agg(F.min("pivot.node").alias("pivot")))
+        after = linked(apart.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), turn)
+        if after is None:
+            break
+        labels = after
+    after = linked(_pairs_apart(shared.join(labels, "node"), held, similarity, run_dir, few, tile), brief_passes)
+    return labels if after is None else after
 
 
 def duplicate_classes(docs: DataFrame, **settings: float) -> DataFrame:

@@ -129,6 +129,31 @@ def test_duplicate_classes_find_planted_groups_and_leave_others_alone(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_near_duplicates_are_found_among_many_texts_with_the_same_passage(spark):
+    draw = random.Random(11)
+    passage = _words(draw, 60)
+    rows = [(i, f"{passage} {_words(draw, 20)}", None, None) for i in range(3000)]
+    for i in range(3):  # every third own word changes, so that only the passage gives common keys
+        words = rows[1000 * i][1].split()
+        words[60::3] = [f"changed{i}"] * 7
+        rows.append((3000 + i, " ".join(words), None, None))
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).where("doc_id <> class_id").collect()
+    assert sorted(map(tuple, found)) == [(3000, 0), (3001, 1000), (3002, 2000)]
+
+
+def test_profiles_pass_all_similar_texts():
+    draw = random.Random(12)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 9))).encode() for _ in range(150)]
+    data, offsets = utf8(pa.array([x.decode() for x in texts]))
+    found = tokens(data, offsets)
+    words = [found.hash[found.text == i] for i in range(len(texts))]
+    bits = np.array([np.frombuffer(near_duplicates.word_profile(x), np.uint64) for x in words])
+    side = np.array([len(x) for x in words]), bits
+    passed = near_duplicates.may_be_similar(side, side, 0.7)
+    similar = np.array([[near_duplicates.similar(a, b, 0.7) for b in texts] for a in texts])
+    assert passed[similar].all() and not passed.all()
+
+
 def test_near_duplicates_of_odd_rows(odd):
     assert near_duplicates.duplicate_classes(odd).count() == odd.count()
     assert near_duplicates.drop_near_duplicates(odd).count() == odd.select(F.coalesce("text", F.lit(""))).distinct().count()
