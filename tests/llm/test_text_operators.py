@@ -141,6 +141,23 @@ def test_near_duplicates_are_found_among_many_texts_with_the_same_passage(spark)
     assert sorted(map(tuple, found)) == [(3000, 0), (3001, 1000), (3002, 2000)]
 
 
+def test_near_duplicates_with_scattered_edits_are_found_down_to_the_threshold(spark):
+    draw = random.Random(13)
+    rows = []
+    for i in range(240):
+        words = _words(draw, 100).split()
+        rows.append((2 * i, " ".join(words), None, None))
+        for place in draw.sample(range(100), (20, 17, 14, 10)[i % 4]):
+            words[place] = f"changed{i}"
+        rows.append((2 * i + 1, " ".join(words), None, None))
+    texts = [text.encode() for _, text, _, _ in rows]
+    wanted = {(b, a) for b in range(len(rows)) for a in range(b) if near_duplicates.similar(texts[a], texts[b], 0.8)}
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).where("doc_id <> class_id").collect()
+    assert len(wanted) == 240 and set(map(tuple, found)) <= wanted
+    for edits in range(4):  # from similarity 0.80 to 0.90
+        assert sum(r["class_id"] // 2 % 4 == edits for r in found) >= 0.93 * 60
+
+
 def test_profiles_pass_all_similar_texts():
     draw = random.Random(12)
     texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 9))).encode() for _ in range(150)]
