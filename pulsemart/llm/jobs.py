@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.llm import bpe, fingerprints, language, language_model, mixing, near_duplicates, surrogates, toxicity, vector_search
+from pulsemart.llm import (bpe, fill_in_middle, fingerprints, language, language_model, manifest, mixing, near_duplicates, passages,
+                           surrogates, toxicity, vector_search)
 from pulsemart.sources.raw import read_table
 
 
@@ -84,3 +86,32 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score(docs, model, rare)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
                          "base_score", "score")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 20 words that an earlier document, or an earlier place, has."""
+    found = passages.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest and proof of every document, and whether the proof still holds after about a third of the texts
+    were folded to lower case."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    fields = [F.col(x) for x in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", manifest.leaf(*fields, F.col("text")).alias("leaf"),
+                         F.when(changed, manifest.leaf(*fields, folded)).alias("folded"))
+    proved = manifest.prove(leaves).withColumn(
+        "folded_root", manifest.root_from(F.coalesce("row.folded", "row.leaf"), F.col("proof")))
+    return proved.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def fill_documents_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, by its digest and that of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
