@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: What Spark reports for a folder that is missing or holds no data files.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def read_table_if_exists(spark: SparkSession, path: str, schema: StructType | None = None,
                          fmt: str = "parquet") -> DataFrame | None:
@@ -25,8 +28,10 @@ def read_table_if_exists(spark: SparkSession, path: str, schema: StructType | No
         reader = reader.schema(schema)
     try:
         return reader.load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def high_water_mark(df: DataFrame | None, cursor: str) -> Any:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.columns import (
     age_in_years, epoch_to_timestamp, parse_integer, rounded_mean, season,
 )
+from pulsemart.operators.joins import broadcast_if_small, lookup_join
 from pulsemart.operators.temporal import covers, valid_at
 
 #: Countries of residence counted as Europe on the dashboard.
@@ -25,6 +26,8 @@ EUROPEAN_COUNTRIES = ["Arvandia", "Belmora", "Calvessa", "Doranth", "Elbrecht",
                       "Grelland", "Hallvik", "Istrona", "Jorvale", "Korsett"]
 #: Countries of residence in the southern hemisphere, whose seasons are flipped.
 SOUTHERN_COUNTRIES = ["Lunaria", "Marvosa", "Zeloria", "Brisk Islands", "Ondara", "São Teval"]
+#: Activities are a short reference list; a prediction names each of them.
+MOST_ACTIVITIES = 10_000
 #: Instant of the point-in-time user view when none is given.
 DEFAULT_COHORT_AT = "2025-01-01 00:00:00"
 
@@ -216,3 +219,92 @@ def extract_lag_by_day(staged: DataFrame, late_after_seconds: int = 86_400) -> D
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(F.col("_lag") > late_after_seconds).alias("late_readings"),
                  F.max("_lag").alias("max_lag_seconds"), F.avg("_lag").alias("avg_lag_seconds")))
+
+
+# --- the stored dashboard ---------------------------------------------------------------------------
+
+DASHBOARD_FILTERS = ["address_country", "activity_name", "sex", "age_band"]
+
+
+def monthly_heart_rates(star: DataFrame) -> DataFrame:
+    """Sums and counts of heart rate by month and everything the dashboard filters on.
+
+    Unlike means they can be added up, under any filter and over any months, and a month can be replaced alone.
+    """
+    return (star.where("heart_rate IS NOT NULL")
+            .withColumn("month", F.trunc("event_datetime", "month")).withColumn("age_band", age_band(star))
+            .groupBy("month", *DASHBOARD_FILTERS)
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum("heart_rate").alias("heart_rate_total")))
+
+
+def dashboard(monthly: DataFrame, countries: Sequence[str] = EUROPEAN_COUNTRIES) -> DataFrame:
+    """The dashboard's rows for users living in ``countries``, from the stored monthly sums."""
+    return (monthly.where(F.col("address_country").isin(list(countries)))
+            .withColumn("avg_heart_rate", F.col("heart_rate_total") / F.col("readings")))
+
+
+# --- unusual readings -------------------------------------------------------------------------------
+
+def unusual_readings(staged: DataFrame, k: int = 3) -> DataFrame:
+    """Readings more than ``k`` standard deviations from the mean of their user in their activity.
+
+    Counts, sums and squares are whole numbers, so the comparison is exact. Readings are first counted by value:
+    a user has few different heart rates, so what is far off is found on a small table, and only
+    those values are looked up among the readings.
+    """
+    keys = ["user_id", "activity_id"]
+    known = staged.where("user_id IS NOT NULL AND activity_id IS NOT NULL AND heart_rate IS NOT NULL")
+    whole, exact = Window.partitionBy(*keys), lambda x: F.col(x).cast("decimal(19,0)")
+    rate = exact("heart_rate")
+    counts = (known.groupBy(*keys, "heart_rate").agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("readings", F.sum("rows").over(whole))
+              .withColumn("total", F.sum((exact("rows") * rate).cast("decimal(19,0)")).over(whole).cast("decimal(19,0)"))
+              .withColumn("squares", F.sum((exact("rows") * rate * rate).cast("decimal(28,0)")).over(whole).cast("decimal(28,0)")))
+    n, total = exact("readings"), F.col("total")
+    off = (n * rate - total).cast("decimal(19,0)")
+    spread = (F.col("readings").cast("decimal(10,0)") * F.col("squares") - total * total).cast("decimal(36,0)")
+    far = counts.where(off * off > spread * F.lit(k * k).cast("decimal(2,0)")).select(
+        *keys, "heart_rate", "readings", (total.cast("double") / F.col("readings")).alias("mean_heart_rate"),
+        (F.sqrt(spread.cast("double")) / F.col("readings")).alias("deviation"))
+    return lookup_join(known, far, [*keys, "heart_rate"]).select(
+        "user_id", "timestamp", "activity_id", "heart_rate", "readings", "mean_heart_rate", "deviation")
+
+
+# --- how likely an activity is ------------------------------------------------------------------------
+
+#: What an activity is predicted from, the most telling first.
+CIRCUMSTANCES = ["heart_rate_band", "time_of_day", "address_country"]
+
+
+def predict_activity(star: DataFrame, split: str = "2025-07-01 00:00:00", weight: float = 30.0) -> DataFrame:
+    """How likely each activity is for every country, time of day and heart-rate band seen from ``split`` on.
+
+    Learned from earlier readings. The shares of activities among all readings are refined by those within the same
+    heart-rate band, then also the same time of day, then also the same country. At each step the coarser estimate counts
+    like ``weight`` readings, so rare circumstances stay near it and no activity becomes impossible.
+    """
+    rows = star.where("heart_rate IS NOT NULL").select(
+        "activity_id", "time_of_day", "address_country", "event_datetime", (F.floor(F.col("heart_rate") / 10) * 10).cast("int").alias("heart_rate_band"))
+    early = F.col("event_datetime") < F.lit(split).cast("timestamp_ntz")
+    counts = rows.where(early).groupBy("activity_id", *CIRCUMSTANCES).agg(F.count(F.lit(1)).alias("rows"))
+    shares = counts.groupBy("activity_id").agg(F.sum("rows").alias("rows"))
+    shares, small = broadcast_if_small(shares, MOST_ACTIVITIES)
+    if not small:
+        raise ValueError(f"more than {MOST_ACTIVITIES} activities")
+    listed = [(row["activity_id"], row["rows"]) for row in shares.collect()]
+    total = sum(count for _, count in listed)
+    known = F.array(*(F.struct(F.lit(name).cast("string").alias("activity_id"), F.lit(count / total).alias("likelihood")) for name, count in listed))
+    found = rows.where(~early).select(*CIRCUMSTANCES).distinct()
+    found = found.select(*CIRCUMSTANCES, F.inline(known)) if listed else found.select(*CIRCUMSTANCES, F.lit("").alias("activity_id"), F.lit(0.0).alias("likelihood")).limit(0)
+    for depth in range(1, len(CIRCUMSTANCES) + 1):
+        given = CIRCUMSTANCES[:depth]
+        here = counts.groupBy("activity_id", *given).agg(F.sum("rows").alias("rows")).withColumn("all", F.sum("rows").over(Window.partitionBy(*given)))
+        of_group = here.groupBy(*given).agg(F.first("all").alias("all"), F.map_from_entries(F.collect_list(F.struct("activity_id", "rows"))).alias("by_activity"))
+        same = F.lit(True)
+        for name in given:
+            same = same & found[name].eqNullSafe(of_group[name])
+        found = found.join(of_group, same, "left").select(
+            *(found[name] for name in CIRCUMSTANCES), "activity_id",
+            ((F.coalesce(F.try_element_at("by_activity", "activity_id"), F.lit(0)) + F.lit(weight) * F.col("likelihood"))
+             / (F.coalesce("all", F.lit(0)) + F.lit(weight))).alias("likelihood"))
+    return found.select("address_country", "time_of_day", "heart_rate_band", "activity_id", "likelihood")

@@ -16,7 +16,7 @@ from pulsemart.plans import analytics, incremental, serving, staging
 from pulsemart.plans.pipeline import Warehouse
 from pulsemart.session import new_run_dir
 from pulsemart.sources import changelog, files, messages
-from pulsemart.sources.tables import materialize, write_clustered
+from pulsemart.sources.tables import materialize, name_published, publish, write_clustered
 
 #: Extract-time cursor used by the partial-refresh and late-day jobs.
 DEFAULT_CURSOR = "2025-06-01 02:45:00"
@@ -183,34 +183,38 @@ def snapshot_to_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --- incremental maintenance and publishing --------------------------------------------------------
 
+def _until(rows: DataFrame, cursor: str = DEFAULT_CURSOR) -> DataFrame:
+    """Staged rows extracted up to the cursor."""
+    return rows.where(F.col("extracted_at") <= F.lit(cursor).cast("timestamp_ntz"))
+
+
 def merge_user_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the user dimension on one night's changes, then merge the next night's in place."""
     wh = Warehouse(spark, raw_dir)
     run = new_run_dir(spark, "dim_users_merge")
-    stg, dim_path = f"{run}/stg_users", f"{run}/dim_users"
-    cursor = F.lit(DEFAULT_CURSOR).cast("timestamp_ntz")
-    first = staging.load_staged(spark, wh.staged_users.where(F.col("extracted_at") <= cursor), stg)
-    incremental.write_user_dimension(serving.dim_users(first), dim_path)
+    table = incremental.users_table(spark, f"{run}/dim_users")
+    first = staging.load_staged(spark, _until(wh.staged_users), f"{run}/stg_users")
+    table.create(serving.dim_users(first))
     mark = high_water_mark(first, "extracted_at")
-    staged_all = staging.load_staged(spark, wh.staged_users, stg)
-    new = filter_new_rows(staged_all, "extracted_at", mark)
-    return incremental.merge_user_dimension(spark, dim_path, staged_all, new)
+    staged_all = staging.load_staged(spark, wh.staged_users, f"{run}/stg_users")
+    incremental.merge_user_dimension(table, staged_all, filter_new_rows(staged_all, "extracted_at", mark))
+    return table.read()
 
 
 def refresh_fact_late_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the fact on readings up to the cursor, then absorb later readings by date."""
     wh = Warehouse(spark, raw_dir)
     run = new_run_dir(spark, "fact_refresh")
-    stg, fact_path = f"{run}/stg_heart_rates", f"{run}/fct_heart_rates"
-    cursor = F.lit(DEFAULT_CURSOR).cast("timestamp_ntz")
+    fact = incremental.fact_table(spark, f"{run}/fct_heart_rates")
     users = materialize(wh.dim_users, f"{run}/dim_users")
     acts = materialize(wh.dim_activities, f"{run}/dim_activities")
-    first = staging.load_staged(spark, wh.staged_readings.where(F.col("extracted_at") <= cursor), stg)
-    write_clustered(serving.fact_heart_rates(first, users, acts, as_of=wh.as_of), fact_path, "event_date")
+    first = staging.load_staged(spark, _until(wh.staged_readings), f"{run}/stg_heart_rates")
+    fact.create(serving.fact_heart_rates(first, users, acts, as_of=wh.as_of))
     mark = high_water_mark(first, "extracted_at")
-    staged_all = staging.load_staged(spark, wh.staged_readings, stg)
+    staged_all = staging.load_staged(spark, wh.staged_readings, f"{run}/stg_heart_rates")
     dates = incremental.reading_dates(filter_new_rows(staged_all, "extracted_at", mark))
-    return incremental.refresh_fact_dates(spark, fact_path, staged_all, users, acts, dates, wh.as_of)
+    incremental.refresh_fact_dates(fact, staged_all, users, acts, dates, wh.as_of)
+    return fact.read()
 
 
 def nightly_build(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -237,24 +241,63 @@ def extract_lag_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.extract_lag_by_day(Warehouse(spark, raw_dir).staged_readings)
 
 
+def _refresh_fact_for_changes(spark: SparkSession, raw_dir: str, kind: str, cursor: str) -> DataFrame:
+    """Store the fact on changes of one dimension up to the cursor, then absorb its later changes."""
+    wh = Warehouse(spark, raw_dir)
+    run = new_run_dir(spark, f"fact_{kind}_refresh")
+    fact = incremental.fact_table(spark, f"{run}/fct_heart_rates")
+    readings = incremental.readings_table(spark, f"{run}/stg_heart_rates")
+    readings.create(wh.staged_readings.withColumn("event_date", incremental.event_date()))
+    staged, build, other = ((wh.staged_users, serving.dim_users, wh.dim_activities) if kind == "user"
+                            else (wh.staged_activities, serving.dim_activities, wh.dim_users))
+    other = materialize(other, f"{run}/other")
+    dims = lambda dim: {"users": dim, "activities": other} if kind == "user" else {"users": other, "activities": dim}
+    before = materialize(build(staging.load_staged(spark, _until(staged, cursor), f"{run}/stg")), f"{run}/before")
+    fact.create(serving.fact_heart_rates(readings.read(), **dims(before), as_of=wh.as_of))
+    after = materialize(build(staging.load_staged(spark, staged, f"{run}/stg")), f"{run}/after")
+    dates = incremental.dates_in_spans(readings.read(), incremental.changed_spans(before, after, kind, wh.as_of), kind)
+    incremental.refresh_fact_dates(fact, readings.read(), **dims(after), dates=dates, as_of=wh.as_of)
+    return fact.read()
+
+
 def refresh_fact_for_user_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build the fact on user changes up to the cursor, then absorb later user changes by date.
+    """Absorb late user changes into the stored fact, rebuilding only days on which a reading meets another version."""
+    return _refresh_fact_for_changes(spark, raw_dir, "user", DEFAULT_CURSOR)
 
-    A late user change can alter every version of that user, so the days with
-    readings of changed users are rebuilt against the new dimension; all
-    other days keep their stored rows.
-    """
-    wh = Warehouse(spark, raw_dir)
-    run = new_run_dir(spark, "fact_user_refresh")
-    fact_path = f"{run}/fct_heart_rates"
-    cursor = F.lit(DEFAULT_CURSOR).cast("timestamp_ntz")
-    acts = materialize(wh.dim_activities, f"{run}/dim_activities")
-    users_before = materialize(serving.dim_users(wh.staged_users.where(F.col("extracted_at") <= cursor)),
-                               f"{run}/dim_users_before")
-    write_clustered(serving.fact_heart_rates(wh.staged_readings, users_before, acts, as_of=wh.as_of),
-                    fact_path, "event_date")
-    users_now = materialize(wh.dim_users, f"{run}/dim_users")
-    changed = wh.staged_users.where(F.col("extracted_at") > cursor)
-    dates = incremental.dates_of_changed_keys(wh.staged_readings, changed, "user_id", "user_id")
-    return incremental.refresh_fact_dates(spark, fact_path, wh.staged_readings, users_now, acts, dates,
-                                          wh.as_of)
+
+def refresh_fact_for_activity_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Absorb late renames, deletes and re-inserts of activities into the stored fact in the same way."""
+    return _refresh_fact_for_changes(spark, raw_dir, "activity", "2025-01-01 00:00:00")
+
+
+def publish_sql_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the warehouse, let its tables answer to schema.table in SQL, and count the rows of each by that name."""
+    warehouse = new_run_dir(spark, "warehouse")
+    publish(spark, warehouse, incremental.build_warehouse(spark, raw_dir, warehouse))
+    counts = [f"SELECT '{schema}' AS schema_name, '{table}' AS table_name, count(*) AS row_count FROM {schema}.{table}"
+              for schema, _, table in (name.partition(".") for name in name_published(spark, warehouse)) if table not in incremental.DERIVED]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def dashboard_data(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the warehouse, then answer the dashboard from its monthly sums by their SQL name."""
+    warehouse = new_run_dir(spark, "warehouse")
+    publish(spark, warehouse, incremental.build_warehouse(spark, raw_dir, warehouse))
+    name_published(spark, warehouse)
+    return analytics.dashboard(spark.table("serving.monthly_heart_rates"))
+
+
+def reconcile_users_with_copies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Users whose state replayed from the change log differs from a nightly copy."""
+    raw = Warehouse(spark, raw_dir).raw
+    return changelog.differences_from_copies(raw.user_changes, raw.user_snapshots)
+
+
+def unusual_readings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from what is usual for that user in that activity."""
+    return analytics.unusual_readings(Warehouse(spark, raw_dir).staged_readings)
+
+
+def predict_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How likely each activity is, given country, time of day and heart rate."""
+    return analytics.predict_activity(Warehouse(spark, raw_dir).star)

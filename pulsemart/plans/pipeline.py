@@ -101,7 +101,7 @@ class PublishedWarehouse:
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.warehouse = warehouse
-        self._read = lambda name: read_published(spark, warehouse, name)
+        self._read = lambda name: read_published(spark, warehouse, f"serving.{name}")
 
     @cached_property
     def dim_users(self) -> DataFrame:

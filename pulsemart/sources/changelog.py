@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemart.operators.incremental import append_incremental, read_table_if_exists
+from pulsemart.operators.incremental import append_incremental, read_table_if_exists, typed_literal
 
 #: Attribute columns of the operational users table, in order.
 USER_ATTRIBUTES = ["first_name", "last_name", "date_of_birth", "sex", "height", "weight",
@@ -62,3 +62,31 @@ def append_change_log(spark: SparkSession, changes: DataFrame, target: str,
     """
     append_incremental(spark, changes, target, cursor)
     return read_table_if_exists(spark, target, changes.schema)
+
+
+def differences_from_copies(changes: DataFrame, copies: DataFrame, attributes: Sequence[str] = USER_ATTRIBUTES) -> DataFrame:
+    """Users on whose state the change log and a copy of the table disagree, for every copy.
+
+    The log's state is a user's latest change up to the copy; a delete means absent. Each change is filed under
+    the first copy that can show it, the latest one of a copy stands for it and for all copies until the user's next
+    change, and log and copies then meet on equal keys. Returns snapshot_at, user_id, problem (only_in_log,
+    only_in_copy or different) and, for the last, differing_columns.
+    """
+    instants = sorted(row[0] for row in copies.select("snapshot_at").distinct().collect())  # one for each night
+    times = F.array(*(typed_literal(at, "timestamp_ntz") for at in instants)).cast("array<timestamp_ntz>")
+    order = F.struct("_cdc_updated_at", "_cdc_position", "_extracted_at", "_raw_id")
+    first = F.size(F.filter(times, lambda at: at < F.col("_cdc_updated_at")))
+    state = F.struct(F.col("_cdc_deleted_at").isNotNull().alias("deleted"), *attributes)
+    latest = (changes.select("user_id", first.alias("copy"), order.alias("order"), state.alias("state")).where(F.col("copy") < len(instants))
+              .groupBy("user_id", "copy").agg(F.max_by("state", "order").alias("state")))
+    until = F.lead("copy", 1, len(instants)).over(Window.partitionBy("user_id").orderBy("copy"))
+    replayed = (latest.withColumn("until", until).where("NOT state.deleted")
+                .select("user_id", "state", F.explode(F.sequence(F.col("copy"), F.col("until") - 1)).alias("copy")))
+    copied = copies.select("user_id", (F.array_position(times, F.col("snapshot_at").cast("timestamp_ntz")) - 1).cast("int").alias("copy"),
+                           F.struct(*attributes).alias("copied"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"state.{name}").eqNullSafe(F.col(f"copied.{name}")), name) for name in attributes)))
+    problem = (F.when(F.col("copied").isNull(), "only_in_log").when(F.col("state").isNull(), "only_in_copy")
+               .when(F.size(differing) > 0, "different"))
+    return (replayed.join(copied, ["user_id", "copy"], "full").withColumn("problem", problem).where("problem IS NOT NULL")
+            .select(F.get(times, F.col("copy")).alias("snapshot_at"), "user_id", "problem",
+                    F.when(F.col("problem") == "different", differing).alias("differing_columns")))

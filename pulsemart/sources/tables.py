@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsemart.operators.incremental import read_table_if_exists
+from pulsemart.sources.slices import relation
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -61,35 +63,47 @@ def write_clustered(df: DataFrame, path: str, by: str = "event_date",
 
 # --- publishing --------------------------------------------------------------------------------------
 #
-# A published table is an immutable folder plus an entry in an append-only
-# publication log (``<root>/_published/<name>``). Consumers read the folder of
-# the latest entry, so a new version becomes visible in one small append, a
-# failed build never replaces what consumers see, and no folder is deleted.
+# A published table is a query over files that never change. One line of the publication log
+# (``<root>/_published``) holds the queries of all tables, so tables that belong together become visible
+# together, and a build that fails before that line leaves every table at its old version.
 
-PUBLICATION_SCHEMA = "published_at timestamp_ntz, location string"
+PUBLICATION_SCHEMA = "version bigint, tables map<string,string>"
 
 
-def _log_path(root: str, name: str) -> str:
-    return f"{root}/_published/{name}"
+def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    log = read_table_if_exists(spark, f"{root}/_published", StructType.fromDDL(PUBLICATION_SCHEMA))
+    latest = None if log is None else log.orderBy(F.desc("version")).first()
+    return (0, {}) if latest is None else (latest["version"], latest["tables"])
 
 
-def publish(spark: SparkSession, root: str, name: str, location: str) -> None:
-    """Make the table at ``location`` the published version of ``name``."""
-    entry = spark.createDataFrame([(location,)], "location string").select(
-        F.localtimestamp().alias("published_at"), "location")
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root, name))
+def publish(spark: SparkSession, root: str, tables: dict[str, str]) -> int:
+    """Publish ``tables`` (name to SQL query) in one step; other tables stay as they were. Returns the new version."""
+    version, before = _latest(spark, root)
+    entry = spark.createDataFrame([(version + 1, {**before, **tables})], PUBLICATION_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/_published")
+    return version + 1
 
 
-def published_location(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the latest published version of ``name``; None if never published."""
-    log = read_table_if_exists(spark, _log_path(root, name), PUBLICATION_SCHEMA)
-    if log is None:
-        return None
-    latest = log.orderBy(F.col("published_at").desc()).select("location").limit(1).collect()
-    return latest[0][0] if latest else None
+def stored_at(path: str) -> str:
+    """The query to publish for a table that was written to ``path``."""
+    return f"SELECT * FROM {relation(path)}"
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The published version of ``name``, or None."""
-    location = published_location(spark, root, name)
-    return None if location is None else spark.read.parquet(location)
+    query = _latest(spark, root)[1].get(name)
+    return None if query is None else spark.sql(query)
+
+
+def name_published(spark: SparkSession, root: str) -> list[str]:
+    """Let every published table answer to its name in SQL, if that has the form ``schema.table``; return these names.
+
+    With a metastore the names last; otherwise each session calls this once. Nothing is built or copied.
+    """
+    named = {name: query for name, query in _latest(spark, root)[1].items() if "." in name}
+    for schema in {name.partition(".")[0] for name in named}:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    for name, query in named.items():
+        schema, _, table = name.partition(".")
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{table}` AS {query}")
+    return sorted(named)

@@ -14,16 +14,6 @@ from pulsemart.sources.lake import lake_records, read_event_lake, write_event_la
 from pulsemart.sources.tables import materialize_table
 
 
-def test_dates_of_changed_keys(spark, sf0001):
-    wh = Warehouse(spark, sf0001)
-    staged = wh.staged_readings
-    one_user = staged.where("user_id IS NOT NULL").select("user_id").first()[0]
-    changes = spark.createDataFrame([(int(one_user),)], "user_id bigint")
-    got = {r[0] for r in incremental.dates_of_changed_keys(staged, changes, "user_id", "user_id").collect()}
-    want = {r[0] for r in incremental.reading_dates(staged.where(F.col("user_id") == one_user)).collect()}
-    assert got == want and got
-
-
 def test_lookup_join_and_row_counts(spark, sf0001):
     wh = Warehouse(spark, sf0001)
     changes, countries = wh.raw.user_changes, wh.raw.country_codes

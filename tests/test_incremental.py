@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from pulsemart.operators.incremental import append_incremental
 from pulsemart.plans import incremental, jobs, serving, staging
 from pulsemart.plans.pipeline import Warehouse
-from pulsemart.sources.tables import read_published, write_clustered
+from pulsemart.sources.tables import read_published
+
+
+def files(folder):
+    """Data files under a folder with their modification times."""
+    return {os.path.join(top, name): os.path.getmtime(os.path.join(top, name))
+            for top, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def written_days(before, after):
+    """Event dates of the fact for which files were added."""
+    return {path.split("event_date=")[1].split("/")[0] for path in after.keys() - before.keys() if "event_date=" in path}
 
 
 def test_staging_in_two_loads_equals_one(spark, sf001, tmp_dir):
@@ -49,23 +60,16 @@ def test_refresh_equals_full_build(spark, sf001):
 
 def test_refresh_leaves_other_days_and_clears_emptied_days(spark, sf0001, tmp_dir):
     wh = Warehouse(spark, sf0001)
-    fact_path = f"{tmp_dir}/fact"
-    write_clustered(wh.fact, fact_path, "event_date")
-    days = sorted(r[0] for r in spark.read.parquet(fact_path).select("event_date").distinct().collect())
-    target, other = days[0], days[-1]
-
-    def mtimes(day):
-        folder = f"{fact_path}/event_date={day}"
-        return {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
-
-    untouched = mtimes(other)
-    no_readings = wh.staged_readings.limit(0)
+    fact = incremental.fact_table(spark, f"{tmp_dir}/fact")
+    fact.create(wh.fact)
+    days = sorted(r[0] for r in fact.read().select("event_date").distinct().collect())
+    target, before = days[0], files(tmp_dir)
     dates = spark.createDataFrame([(target,)], "event_date date")
-    out = incremental.refresh_fact_dates(spark, fact_path, no_readings, wh.dim_users, wh.dim_activities,
-                                         dates, wh.as_of)
+    assert incremental.refresh_fact_dates(fact, wh.staged_readings.limit(0), wh.dim_users, wh.dim_activities, dates, wh.as_of)
+    out = fact.read()
     assert out.where(F.col("event_date") == F.lit(target)).count() == 0
-    assert mtimes(other) == untouched
     assert out.count() == wh.fact.where(F.col("event_date") != F.lit(target)).count()
+    assert before.items() <= files(tmp_dir).items() and not written_days(before, files(tmp_dir))
 
 
 def test_nightly_rerun_changes_nothing(spark, sf0001, tmp_dir):

@@ -112,3 +112,12 @@ def test_export_csv_keeps_null_empty_and_micros(spark, tmp_dir):
         "k", "v", "TIMESTAMP_NTZ'2024-01-01 00:00:00.123456' AS t")
     back = export_csv(df, f"{tmp_dir}/out")
     assert_same_rows(back.collect(), df.collect(), label="csv")
+
+
+def test_only_one_object_and_nothing_else_is_valid(spark):
+    bad = ['{"user_id":"1"} {"user_id":"2"}', '{"user_id":"1"} x}', '{"user_id":"1"},{"user_id":"2"}', '{"user_id":"1"}}', '[{"user_id":"1"}]',
+           '{"user_id":"1"}, "x":{}', '{"user_id":"1"', '"{}"', "", "null", '{"user_id":"1"},']
+    good = ['{"user_id":"1"}', ' {"user_id":1}\n', '{}', '{"user_id":"} ] {", "meta":{"activity_id":2}}', '{"o":[1,{}]}']
+    rows = spark.createDataFrame([(0, i, None, text) for i, text in enumerate(bad + good)], "partition int, offset bigint, timestamp timestamp, value string")
+    valid = {r["offset"] for r in decode_messages(rows).collect() if r["valid"]}
+    assert valid == set(range(len(bad), len(bad + good)))
