@@ -7,13 +7,15 @@ edit similarity rather than mere overlap. With 40 keys of two shingles each, abo
 of which every fifth word was replaced still share one. Candidates are then aligned word by word.
 
 Large groups are first joined by comparing each text with one other at a time. Whatever
-then still shares a key without being linked is compared pair by pair.
+then still shares a key without being linked is compared pair by pair where the texts of a key meet, and
+only links that join two groups leave that place.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -109,9 +111,8 @@ def edit_distance(a: list, b: list, limit: int) -> int:
     return min(distance, more)
 
 
-def similar(a: bytes, b: bytes, similarity: float) -> bool:
-    """Whether the texts' words align with at most 1 - ``similarity`` edits per word."""
-    a, b = a.split(), b.split()
+def similar(a: list, b: list, similarity: float) -> bool:
+    """Whether two texts' words align with at most 1 - ``similarity`` edits per word of the longer one."""
     longer = max(len(a), len(b))
     limit = int((1 - similarity) * longer + 1e-9)
     if longer - (Counter(a) & Counter(b)).total() > limit:
@@ -122,7 +123,7 @@ def similar(a: bytes, b: bytes, similarity: float) -> bool:
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[[similar(x, y, similarity) for x, y in zip(batch["x"], batch["y"])], ["a", "b"]]
+            yield batch.loc[[similar(x.split(), y.split(), similarity) for x, y in zip(batch["x"], batch["y"])], ["a", "b"]]
 
     with_texts = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y"))
     return with_texts.mapInPandas(run, "a binary, b binary")
@@ -151,61 +152,101 @@ def may_be_similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
     return longer - np.minimum(common, np.minimum(size_a[:, None], size_b[None, :])) <= np.floor((1 - similarity) * longer + 1e-9)
 
 
-def _profiles(texts: DataFrame) -> DataFrame:
+def _codes(texts: DataFrame, seed: int) -> DataFrame:
+    """``node`` and ``codes`` of texts: 16 bits for each word. Equal words have equal codes, others hardly ever."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in blocks(batch.column("text").cast(pa.string())):
                 found = tokens(data, offsets)
-                at = per_text(found.text, len(offsets) - 1)
+                at, code = per_text(found.text, len(offsets) - 1), mix(found.hash + np.uint64(seed)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(first, len(at) - 1), pa.array(np.diff(at)),
-                     pa.array([word_profile(found.hash[at[i] : at[i + 1]]) for i in range(len(at) - 1)], pa.binary())],
-                    names=["node", "words", "profile"])
+                    [batch.column("node").slice(first, len(at) - 1),
+                     pa.array([code[at[i] : at[i + 1]].tobytes() for i in range(len(at) - 1)], pa.binary())], names=["node", "codes"])
 
-    return texts.select("node", F.col("text").cast("string").alias("text")).mapInArrow(run, "node binary, words long, profile binary")
+    return texts.select("node", F.col("text").cast("string").alias("text")).mapInArrow(run, "node binary, codes binary")
 
 
-def _pairs_apart(known: DataFrame, texts: DataFrame, similarity: float, run_dir: str, few: int, tile: int) -> DataFrame:
-    """``a`` and ``b``: all pairs of texts that share a key (``known``: key, node, label), have
-    different labels and can be similar by their words.
+def joining_links(codes: list[np.ndarray], labels: list, left: np.ndarray, right: np.ndarray, similarity: float,
+                  own: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Pairs of texts, one of ``left`` and one of ``right``, that are similar and join two groups of labels.
 
-    Buckets of more than ``few`` texts are cut into tiles of about ``tile``, and every two tiles are
-    a piece of work of their own. Texts of a bucket's most common label aren't paired with each other.
+    There is at most one pair less than there are labels. The pairs with most in common are aligned first, and
+    those whose groups are joined by then not at all. ``own`` says which pairs are to be looked at here.
     """
+    profiles = np.frombuffer(b"".join(word_profile(code.astype(np.uint64)) for code in codes), np.uint64).reshape(len(codes), -1)
+    size = np.array([len(code) for code in codes])
+    x, y = np.nonzero(may_be_similar((size[left], profiles[left]), (size[right], profiles[right]), similarity))
+    common = np.zeros(len(x), np.int64)
+    for column in profiles.T:
+        common += np.bitwise_count(column[left[x]] & column[right[y]])
+    order = np.argsort(-common, kind="stable")
+    group = {label: label for label in labels}
+
+    def root(label: object) -> object:
+        while group[label] != label:
+            group[label] = label = group[group[label]]
+        return label
+
+    links, words = [], {}
+    for a, b in zip(left[x[order]].tolist(), right[y[order]].tolist()):
+        one, other = root(labels[a]), root(labels[b])
+        if one == other or not own(a, b):
+            continue
+        for i in (a, b):
+            words.setdefault(i, codes[i].tolist())
+        if similar(words[a], words[b], similarity):
+            group[one] = other
+            links.append((a, b))
+    return links
+
+
+def _apart(known: DataFrame) -> DataFrame:
+    """Rows of ``known`` (key, node, label) whose key has several labels, with its size and most common label."""
     sizes = known.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key").agg(
-        F.sum("size").alias("size"), F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    apart = stored(known.join(sizes.drop("labels"), "key"), f"{run_dir}/apart")
-    small, large = apart.where(F.col("size") <= few).select("key", "node", "label"), apart.where(F.col("size") > few)
-    pairs = small.toDF("key", "a", "x").join(small.toDF("key", "b", "y"), "key").where("a < b AND x <> y").select("a", "b")
+        F.sum("size").alias("size"), F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("labels"))
+    return known.join(sizes.where("labels > 1").drop("labels"), "key")
+
+
+def _few_apart(known: DataFrame, few: int) -> DataFrame:
+    """``a`` and ``b``: all texts with different labels that share a key with at most ``few`` texts."""
+    small = _apart(known).where(F.col("size") <= few).select("key", "node", "label")
+    return small.toDF("key", "a", "x").join(small.toDF("key", "b", "y"), "key").where("a < b AND x <> y").select("a", "b").distinct()
 
+
+def _many_apart(known: DataFrame, texts: DataFrame, similarity: float, few: int, tile: int, seed: int, path: str) -> DataFrame:
+    """``a`` and ``b``: texts that share a key with more than ``few`` texts, look similar and join two groups of labels.
+
+    The texts of a key are cut into tiles of about ``tile``, and every two tiles are a piece of work of their own. A pair
+    that shares several keys is looked at under the smallest one. Texts of a key's most common label aren't paired with each other.
+    """
+    large = stored(_apart(known).where(F.col("size") > few), path)
     tiles = lambda size: F.ceil(size / tile).cast("int")
     rest, main = tiles(F.col("size") - F.col("main.size")), tiles(F.col("main.size"))
     place, is_main = F.xxhash64("node"), F.col("label") == F.col("main.label")
     own = F.when(is_main, rest + F.pmod(place, main)).otherwise(F.pmod(place, rest)).cast("int")
     others = F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)
+    keys = large.groupBy("node").agg(F.collect_list("key").alias("keys"))
     dealt = (large.select("key", "node", "label", own.alias("tile"), others.alias("others"))
-             .join(_profiles(texts.join(large.select("node").distinct(), "node", "left_semi")), "node")
+             .join(_codes(texts.join(keys.select("node"), "node", "left_semi"), seed).join(keys, "node"), "node")
              .select("*", F.explode("others").alias("other")).drop("others")
              .withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other")}).drop("other"))
 
     def compare(table: pa.Table) -> pa.Table:
-        node, label = (np.array(table.column(x).to_pylist(), object) for x in ("node", "label"))
-        size, own = (np.asarray(table.column(x)) for x in ("words", "tile"))
-        bits = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint64).reshape(len(node), -1)
-        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        number = np.unique(label, return_inverse=True)[1]
-        wanted = may_be_similar((size[left], bits[left]), (size[right], bits[right]), similarity)
-        wanted &= number[left][:, None] != number[right][None, :]
-        x, y = np.nonzero(np.triu(wanted) if i == j else wanted)
-        x, y = node[left[x]], node[right[y]]
-        return pa.table({"a": pa.array(np.where(x < y, x, y), pa.binary()), "b": pa.array(np.where(x < y, y, x), pa.binary())})
+        node, label = table.column("node").to_pylist(), table.column("label").to_pylist()
+        codes = [np.frombuffer(code, np.uint16) for code in table.column("codes").to_pylist()]
+        shared = [frozenset(keys) for keys in table.column("keys").to_pylist()]
+        key, i, j = (table.column(x)[0].as_py() for x in ("key", "i", "j"))
+        own = np.asarray(table.column("tile"))
+        first_here = lambda a, b: (i != j or a < b) and min(shared[a] & shared[b]) == key
+        links = joining_links(codes, label, np.flatnonzero(own == i), np.flatnonzero(own == j), similarity, first_here)
+        ends = [sorted((node[a], node[b])) for a, b in links]
+        return pa.table({"a": pa.array([a for a, _ in ends], pa.binary()), "b": pa.array([b for _, b in ends], pa.binary())})
 
-    return pairs.union(dealt.groupBy("key", "i", "j").applyInArrow(compare, "a binary, b binary")).distinct()
+    return dealt.groupBy("key", "i", "j").applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int = 40, smallest: int = 2,
-                         brief_passes: int = 3, few: int = 12, tile: int = 512) -> DataFrame:
+                         brief_passes: int = 3, few: int = 12, tile: int = 2048) -> DataFrame:
     """``node`` and ``label`` of every text of ``docs`` that shares a key with another one.
 
     Texts (by ``text_key``) with the same label are linked by a chain of texts of which
@@ -258,8 +299,17 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, sketches: int
         if after is None:
             break
         labels = after
-    after = linked(_pairs_apart(shared.join(labels, "node"), held, similarity, run_dir, few, tile), brief_passes)
-    return labels if after is None else after
+    labels = linked(_few_apart(shared.join(labels, "node"), few), brief_passes) or labels
+    known = shared.join(labels, "node")
+    for turn in count(brief_passes + 1):
+        found = stored(_many_apart(known, held, similarity, few, tile, turn, f"{run_dir}/apart-{turn}"), f"{run_dir}/found-{turn}")
+        labels = linked(found, turn) or labels
+        # Where codes agreed by chance, groups counted as joined that aren't, and other links between them were passed over.
+        ends = found.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").where("x <> y")
+        mistaken = stored(ends.select(F.explode(F.array("x", "y")).alias("label")).distinct(), f"{run_dir}/mistaken-{turn}")
+        if mistaken.isEmpty():
+            return labels
+        known = shared.join(labels.join(mistaken, "label", "left_semi"), "node")
 
 
 def duplicate_classes(docs: DataFrame, **settings: float) -> DataFrame:

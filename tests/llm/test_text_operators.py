@@ -151,7 +151,7 @@ def test_near_duplicates_with_scattered_edits_are_found_down_to_the_threshold(sp
             words[place] = f"changed{i}"
         rows.append((2 * i + 1, " ".join(words), None, None))
     texts = [text.encode() for _, text, _, _ in rows]
-    wanted = {(b, a) for b in range(len(rows)) for a in range(b) if near_duplicates.similar(texts[a], texts[b], 0.8)}
+    wanted = {(b, a) for b in range(len(rows)) for a in range(b) if near_duplicates.similar(texts[a].split(), texts[b].split(), 0.8)}
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).where("doc_id <> class_id").collect()
     assert len(wanted) == 240 and set(map(tuple, found)) <= wanted
     for edits in range(4):  # from similarity 0.80 to 0.90
@@ -167,7 +167,7 @@ def test_profiles_pass_all_similar_texts():
     bits = np.array([np.frombuffer(near_duplicates.word_profile(x), np.uint64) for x in words])
     side = np.array([len(x) for x in words]), bits
     passed = near_duplicates.may_be_similar(side, side, 0.7)
-    similar = np.array([[near_duplicates.similar(a, b, 0.7) for b in texts] for a in texts])
+    similar = np.array([[near_duplicates.similar(a.split(), b.split(), 0.7) for b in texts] for a in texts])
     assert passed[similar].all() and not passed.all()
 
 
