@@ -20,32 +20,57 @@ from pulsemart.llm.text import NOT_LETTERS, blocks, mix, per_text, row_slices, t
 #: Shares of the lexicon that the random subsets keep: long texts need small ones.
 SHARES = tuple(2.0**-i for i in range(1, 10))
 
+#: What one text adds to the count of a term; its copies share it.
+ONE_TEXT = 1 << 20
+
+
+def copied_texts(docs: DataFrame, share: float = 1e-3) -> dict[int, int]:
+    """Hash and number of copies of every text that makes up more than ``share`` of all rows: at most 1 / ``share`` texts."""
+    most = docs.count() * share
+    copies = docs.groupBy(F.xxhash64("text").alias("own")).agg(F.count("*").alias("rows")).where(F.col("rows") > max(1, most))
+    return {row["own"]: row["rows"] for row in copies.collect()}
+
+
+def document_frequencies(docs: DataFrame, copied: dict[int, int]) -> DataFrame:
+    """``term`` (hash) and ``texts``: in how many texts of ``docs`` (text) it occurs, in units of 1 / ``ONE_TEXT``.
+
+    All copies of a text in ``copied`` count as one text together, so that a text doesn't make its own terms common.
+    """
+    own, rows = (np.array(x, np.int64) for x in (sorted(copied), [copied[x] for x in sorted(copied)]))
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
-    """``term`` (hash) and ``texts``: in how many texts of ``docs`` (text) it occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for _, data, offsets in blocks(batch.column("text")):
+            hashes, weight = np.asarray(batch.column("own")), np.full(batch.num_rows, ONE_TEXT)
+            if len(own):
+                near = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+                weight = np.where(own[near] == hashes, np.maximum(1, ONE_TEXT // rows[near]), ONE_TEXT)
+            terms, weights = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for first, data, offsets in blocks(batch.column("text")):
                 found = tokens(data, offsets, NOT_LETTERS, lower=True)
                 order = np.lexsort((found.hash, found.text))
                 term, text = found.hash[order], found.text[order]
-                parts.append(term[np.concatenate([[True], (term[1:] != term[:-1]) | (text[1:] != text[:-1])])[: len(term)]])
-            term, count = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
+                new = np.concatenate([[True], (term[1:] != term[:-1]) | (text[1:] != text[:-1])])[: len(term)]
+                terms.append(term[new])
+                weights.append(weight[first + text[new]])
+            term, at = np.unique(np.concatenate(terms), return_inverse=True)
+            count = np.bincount(at, np.concatenate(weights), len(term)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(count)], names=["term", "texts"])
 
-    return docs.select("text").mapInArrow(run, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    return (docs.select("text", F.xxhash64("text").alias("own")).mapInArrow(run, "term long, texts long")
+            .groupBy("term").agg(F.sum("texts").alias("texts")))
 
 
 def learn_lexicon(docs: DataFrame, least_share: float = 1e-4, most_share: float = 0.02) -> np.ndarray:
     """Sorted hashes of the terms that between ``least_share`` and ``most_share`` of all
-    texts contain, and at least two.
+    texts contain, and at least two; a much-copied text counts once.
 
     The lexicon can't outgrow the driver: a text has so many distinct terms on average, and
     at most that number divided by ``least_share`` terms can be that frequent.
     """
-    texts = docs.count()
-    band = document_frequencies(docs).where(F.col("texts").between(max(2, texts * least_share), max(2, texts * most_share)))
+    copied = copied_texts(docs)
+    texts = docs.count() - sum(copied.values()) + len(copied)
+    band = document_frequencies(docs, copied).where(F.col("texts").between(
+        int(max(1.5, texts * least_share) * ONE_TEXT), int(max(2, texts * most_share) * ONE_TEXT)))
     return np.sort(np.asarray(band.select("term").toArrow().column("term"), np.int64).view(np.uint64))
 
 
@@ -58,18 +83,24 @@ class Fingerprinter:
         self.most = np.array([int(s * 2**64) - 1 for s in SHARES for _ in range(lexicons)], np.uint64)
 
     def hashes(self, texts: list[str]) -> np.ndarray:
-        """One row per text, one 16-bit hash per lexicon; 0 where the text has no term."""
+        """One row per text, one 16-bit hash per lexicon; 0 where the text has no term.
+
+        A text without a term in the band goes by all its terms, and if no random subset has any of these,
+        the first hash stands for all. So only texts without words, or with equal terms, are alike by design.
+        """
         result = []
         for _, data, offsets in blocks(pa.array(texts, pa.string()), 1 << 20):
             found = tokens(data, offsets, NOT_LETTERS, lower=True)
             near = np.minimum(np.searchsorted(self.lexicon, found.hash), max(0, len(self.lexicon) - 1))
             known = self.lexicon[near] == found.hash if len(self.lexicon) else np.zeros(len(near), bool)
+            known |= np.bincount(found.text[known], minlength=len(offsets) - 1)[found.text] == 0
             at = per_text(found.text[known], len(offsets) - 1)
             terms = found.hash[known]
             for i in range(len(at) - 1):
                 own = np.unique(terms[at[i] : at[i + 1]])  # sorted and distinct
                 drawn = mix(own[None, :] ^ self.seeds[:, None])
                 kept = drawn <= self.most[:, None]
+                kept[0] |= not kept.any()
                 # Terms are in order, so a sum of position-free hashes stands for the sorted list.
                 total = np.where(kept, mix(drawn + np.uint64(1)), np.uint64(0)).sum(1, dtype=np.uint64)
                 result.append(np.where(kept.any(1), (mix(total) >> np.uint64(48)) | np.uint64(1), np.uint64(0)))
@@ -112,13 +143,13 @@ def _next_to_each_other(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("part", F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(before)))
     least = F.min(F.struct("doc_id", "order"))  # NULL comes first
     firsts = [(r["part"], *r["least"]) for r in rows.groupBy("part").agg(least.alias("least")).orderBy("part").collect()]
-    ends = F.lit(None).cast("int")
-    for i, (_, doc_id, order) in enumerate(firsts):
-        here = F.col("doc_id").eqNullSafe(F.lit(doc_id)) & (F.col("order") == order)
-        ends = F.when(here, F.lit(firsts[i - 1][0])).otherwise(ends)
+    begins = docs.sparkSession.createDataFrame(  # one row for each range
+        [(doc_id, order, firsts[i - 1][0]) for i, (_, doc_id, order) in enumerate(firsts)], "first_id long, order long, ended int")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (rows["order"] == begins["order"])
+    rows = rows.join(F.broadcast(begins), same, "left").drop(begins["order"])
     own = F.struct("part", F.lit(False).alias("part_end"))
-    end = F.struct(ends.alias("part"), F.lit(True).alias("part_end"))
-    return (rows.withColumn("place", F.explode(F.when(ends.isNull(), F.array(own)).otherwise(F.array(own, end))))
+    end = F.struct(F.col("ended").alias("part"), F.lit(True).alias("part_end"))
+    return (rows.withColumn("place", F.explode(F.when(F.col("ended").isNull(), F.array(own)).otherwise(F.array(own, end))))
             .select("doc_id", "text", "order", "place.part", "place.part_end")
             .repartition(ranges, "part").sortWithinPartitions("part", "part_end", "doc_id", "order"))
 

@@ -68,9 +68,9 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for personal data, and the list of what was replaced.
-    The key comes from PRIVACY_KEY."""
+    The key comes from PRIVACY_KEY; without it each run draws its own."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.replace_private(docs, os.environ.get("PRIVACY_KEY", "corpus"))
+    return surrogates.replace_private(docs, os.environ.get("PRIVACY_KEY"))
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:

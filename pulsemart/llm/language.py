@@ -6,11 +6,11 @@ raw text of that language. The dictionary that saves most names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from pulsemart.llm.text import row_slices
 
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str | None) -> str:
@@ -31,15 +31,15 @@ def learn_dictionaries(labelled: DataFrame, texts_per_language: int = 256,
                        dictionary_bytes: int = 64 << 10) -> dict[str, bytes]:
     """One raw-content dictionary per non-NULL ``lang`` of ``labelled`` (text, lang).
 
-    A language's sample is bounded: the ``texts_per_language`` texts with the
-    smallest hash, of which ``dictionary_bytes`` are kept, an equal share of each text.
+    A language's sample is bounded: the ``texts_per_language`` different texts with the
+    smallest hash, of which ``dictionary_bytes`` are kept, an equal share of each text. Repeated texts count once.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", F.col("text").alias("sample"), F.xxhash64("text").alias("order"))
-    first = Window.partitionBy("lang").orderBy("order", "sample")
-    kept = (known.withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= texts_per_language)
-            .select("lang", "place", F.substring("sample", 1, dictionary_bytes).alias("sample")))
+        "lang", F.substring("text", 1, dictionary_bytes).alias("sample"), F.xxhash64("text").alias("order"))
+    first = Window.partitionBy("lang").orderBy("order")
+    chosen = (known.select("lang", "order").distinct().withColumn("place", F.row_number().over(first))
+              .where(F.col("place") <= texts_per_language))  # so many rows for each language at most
+    kept = known.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "place").agg(F.min("sample").alias("sample"))
     samples: dict[str, list[str]] = {}
     for row in kept.orderBy("lang", "place").toLocalIterator():
         samples.setdefault(row["lang"], []).append(letters(row["sample"]))
@@ -94,18 +94,18 @@ class Identifier:
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes],
-                      min_margin: float = 0.001, min_bytes: int = 200) -> DataFrame:
-    """``docs`` with a struct column ``language``: lang, score (0 to 1), margin, rejected.
+                      min_margin: float = 0.001, min_bytes: int = 200, into: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``into``: lang, score (0 to 1), margin, rejected.
 
     A text that is NULL or has no letter gets ``und`` with score 0 and is rejected.
     Any other text gets the language that compresses it best (ties: the first by
     name), and is rejected if the runner-up needs less than ``min_margin`` more bytes
     per byte of text. Texts under ``min_bytes`` say too little to be rejected. ``docs``
-    needs a ``text`` column; a column ``language`` is replaced. No dictionaries: all ``und``.
+    needs a ``text`` column; a column of that name is replaced. Equal texts get equal results. No dictionaries: all ``und``.
     """
     found_type = StructType([StructField("lang", StringType()), StructField("score", DoubleType()),
                              StructField("margin", DoubleType()), StructField("rejected", BooleanType())])
-    held = docs.drop("language")
+    held = docs.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = Identifier(dictionaries)
@@ -118,6 +118,6 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes],
                  pa.array(margin, pa.float64()), pa.array(rejected, pa.bool_())],
                 names=["lang", "score", "margin", "rejected"])
             yield pa.RecordBatch.from_arrays([*batch.columns, language],
-                                             names=[*batch.schema.names, "language"])
+                                             names=[*batch.schema.names, into])
 
-    return held.mapInArrow(run, StructType([*held.schema.fields, StructField("language", found_type)]))
+    return held.mapInArrow(run, StructType([*held.schema.fields, StructField(into, found_type)]))

@@ -5,6 +5,7 @@ Documents, people and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -350,3 +351,26 @@ def test_decisions_of_all_next_symbols_sum_to_one():
     spelled = 256 - int((symbols != language_model.OTHER).sum())
     logs[language_model.OTHER] += np.log10(spelled)
     assert (10.0**logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    assert [language.letters(text) for text in ("½ ² ① 12 _", None, "Ab½cd É")] == ["", "", "ab cd é"]
+
+
+def test_much_copied_texts_keep_fingerprints_of_their_own(spark):
+    draw = random.Random(21)
+    copied = [_words(draw, 60), _words(draw, 60)]
+    texts = [copied[i % 2] if i % 3 == 0 else _words(draw, 60) for i in range(240)] + ["", None, "one", "two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1500")
+    try:
+        found = fingerprints.compare_with_next(docs, fingerprints.learn_lexicon(docs)).coalesce(8).orderBy("doc_id").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len({r["fingerprint"] for r in found}) == len({text or "" for text in texts})
+    following = texts[1:] + texts[:1]
+    for row, text, after in zip(found, texts, following):
+        edited = fingerprints.edited(text or "", after or "")
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text or ""), hashlib.sha256(edited.encode()).hexdigest())
+        assert (row["near_next"] == 1) == ((text or "") == (after or ""))
