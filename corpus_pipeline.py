@@ -17,10 +17,18 @@ from pulsemart.session import new_run_dir
 from pulsemart.sources.raw import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is clear, by the languages that the documents themselves name."""
-    found = language.identify_language(docs, language.learn_dictionaries(docs))
-    return found.where("NOT language.rejected").select(*docs.columns)
+    found = unused(docs, "language")
+    judged = language.identify_language(docs, language.learn_dictionaries(docs), into=found)
+    return judged.where(~F.col(f"{found}.rejected")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with surrogates for personal data. Set PRIVACY_KEY to keep them apart from other users' surrogates."""
-    replaced = surrogates.replace_private(docs, os.environ.get("PRIVACY_KEY", "corpus"))
+    """All documents, with surrogates for personal data. With the same PRIVACY_KEY they are the same in every run."""
+    replaced = surrogates.replace_private(docs, os.environ.get("PRIVACY_KEY"), into=unused(docs, "replaced"))
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
