@@ -6,6 +6,11 @@ preceding bytes their hashed context spans, say what followed in all training te
 votes are added with weights gated by the decision's place in the byte, and the weights
 adapt after every decision. The decisions' probabilities multiply to that of the text.
 
+The votes fit a table of fixed size. What they can't hold is in a Spark table that grows with
+the corpus: after every long word, how often each word followed it and the word before. A word
+in such a place counts as its own follower as often as it was seen there, and ``DOUBT`` times
+more as likely as the mixed predictors find it, so the probabilities of all words still add up to 1.
+
 Beside it stands a unigram base line: add-one smoothed counts of words and end signs.
 """
 
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.llm.components import stored
-from pulsemart.llm.text import Tokens, blocks, mix, powers, tokens
+from pulsemart.llm.text import Tokens, blocks, mix, per_text, powers, tokens
 from pulsemart.session import new_run_dir
 
 #: Preceding bytes in each predictor's context; the last one sees the word so far, whatever its length.
@@ -31,6 +36,10 @@ END, SPACE, OTHER, BITS = 0, 1, 63, 6
 #: Times a word's beginning must have been seen for it to be trusted most, and the weights
 #: (in tenths) the predictors begin with when it was not, and when it was.
 SURE, WEIGHTS = 5, ((0.045, 0.045, 0.035), (0.04, 0.036, 0.037))
+#: Bytes from which a word is long, and how many sightings the mixed predictors' opinion weighs.
+LONG, DOUBT = 12, 0.5
+#: What a row of the table of counts is about.
+WORD, BYTE, PHRASE = 0, 1, 2
 _LOG10 = float(np.log(10))
 
 
@@ -38,7 +47,7 @@ class Model(NamedTuple):
     """What scoring needs, of bounded size whatever the corpus.
 
     ``votes``: each predictor's log odds by context and decision. ``symbols``: each byte's
-    symbol. ``words``, ``counts``: hashes and counts of the frequent words, sorted by hash.
+    symbol. ``words``, ``counts``: hashes and counts of the frequent words and phrases, sorted by hash.
     ``ends``, ``total``, ``distinct``: end signs, tokens and distinct tokens in training.
     """
 
@@ -104,25 +113,40 @@ def contexts(stream: np.ndarray, bits: int) -> list[np.ndarray]:
     return slots
 
 
+def phrases(found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that follow a long one: their index, the hash of the two words before, and the
+    hash of these with the word itself. A text's last word differs from the same word elsewhere."""
+    near = found.text[1:] == found.text[:-1]
+    place = np.flatnonzero(near & (found.end - found.start >= LONG)[:-1]) + 1
+    earlier = np.where((place > 1) & (found.text[place - 2] == found.text[place]), found.hash[place - 2], 0)
+    before = mix(mix(earlier + np.uint64(1)) + found.hash[place - 1])
+    last = np.append(~near, True)[place].astype(np.uint64)
+    return place, before, mix(before + mix(found.hash[place] + last) + np.uint64(1))
+
+
 def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (hash), ``count``, and ``byte`` (true for rows that count a byte value)."""
+    """``word`` (a hash, or a byte's value), ``kind`` (``WORD``, ``BYTE`` or ``PHRASE``) and ``count``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, byte = [np.zeros(0, np.uint64)], np.zeros(256, np.int64)
+            words, runs, byte = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], np.zeros(256, np.int64)
             for _, data, offsets in blocks(batch.column("text")):
-                hashes.append(tokens(data, offsets, lower=True).hash)
+                found = tokens(data, offsets, lower=True)
+                words.append(found.hash)
+                runs.extend(phrases(found)[1:])
                 byte += np.bincount(_lower(data), minlength=256)
-            word, count = np.unique(np.concatenate(hashes), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([word.view(np.int64), np.arange(256)])), pa.array(np.concatenate([count, byte])),
-                 pa.array(np.arange(len(word) + 256) >= len(word))], names=["word", "count", "byte"])
+            for kind, hashes in ((WORD, words), (PHRASE, runs)):
+                word, count = np.unique(np.concatenate(hashes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.full(len(word), kind, np.int8)),
+                                                  pa.array(count)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(np.full(256, BYTE, np.int8)), pa.array(byte)], names=names)
 
-    return (docs.select("text").mapInArrow(run, "word long, count long, byte boolean")
-            .groupBy("word", "byte").agg(F.sum("count").alias("count")))
+    names = ["word", "kind", "count"]
+    return (docs.select("text").mapInArrow(run, "word long, kind byte, count long")
+            .groupBy("word", "kind").agg(F.sum("count").alias("count")))
 
 
 def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFrame:
@@ -164,19 +188,19 @@ def votes(counts: np.ndarray) -> np.ndarray:
 
 
 def learn(docs: DataFrame, context_bits: int = 19, most_words: int = 2_000_000) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs`` (text), and the counts (word, count) of the rare words.
+    """The model of all texts of ``docs`` (text), and the counts (word, count) of the rare words and phrases.
 
-    Frequent words are those that make up at least one in ``most_words`` tokens, so there
-    are at most as many; only these and the context tables of fixed size go to the driver.
+    Frequent ones make up at least one in ``most_words`` tokens, so there are at most as many
+    words, and twice as many phrases; only these and the context tables of fixed size go to the driver.
     """
     counts = stored(_count_words(docs), f"{new_run_dir(docs.sparkSession, 'language-model')}/words")
-    byte = dict(counts.where("byte").select("word", "count").collect())
+    byte = dict(counts.where(F.col("kind") == BYTE).select("word", "count").collect())
     common = sorted((b for b in byte if byte[b] and chr(b) not in " \t\n\v\f\r"), key=lambda b: (-byte[b], b))
     symbols = np.full(256, OTHER, np.uint8)
     symbols[common[: OTHER - 2]] = np.arange(2, 2 + len(common[: OTHER - 2]))
-    words = counts.where("NOT byte").drop("byte")
+    words = counts.where(F.col("kind") != BYTE).select("word", "count")
     ends = docs.count()
-    sums = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    sums = counts.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = sums[0] + ends, sums[1] + (ends > 0)
     least = max(1, -(-total // most_words))
     frequent = words.where(F.col("count") >= least).toArrow()
@@ -194,9 +218,15 @@ def learn(docs: DataFrame, context_bits: int = 19, most_words: int = 2_000_000)
     return model, words.where(F.col("count") < least)
 
 
-def mixed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: int = 512,
-                rate: float = 0.00005) -> np.ndarray:
-    """Log10 probability of each text of a symbol stream.
+def mixed_log10(stream: np.ndarray, start: np.ndarray, model: Model) -> np.ndarray:
+    """Log10 probability of each text of a symbol stream."""
+    total = summed_log10(stream, start, model)
+    return total[start[1:] - LEAD] - total[start[:-1]]
+
+
+def summed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: int = 512,
+                 rate: float = 0.00005) -> np.ndarray:
+    """Log10 probability of all symbols before each place of a symbol stream.
 
     Texts are scored in segments of ``segment`` symbols side by side. A segment sees the whole
     context before it, but its weights begin anew, so a text's score doesn't depend on others.
@@ -214,7 +244,7 @@ def mixed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: in
     order = np.argsort(-size, kind="stable")
     text, at, size = text[order], at[order], size[order]
     active = len(size) - np.searchsorted(size[::-1], np.arange(segment), "right")
-    total = np.zeros(len(size))
+    each_symbol = np.zeros(len(stream), np.float32)
     for first in range(0, len(size), 4096):  # as many segments as fit a processor's cache
         lanes = slice(first, min(first + 4096, len(size)))
         weights = np.empty((2, len(slots), BITS, lanes.stop - first), np.float32)
@@ -233,16 +263,30 @@ def mixed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: in
             mean *= side
             wrong = np.exp(np.minimum(np.maximum(-mean, -14), 14))
             miss = 1 + wrong
-            total[first : first + n] -= np.log(miss.prod(0))
+            each_symbol[here] = -np.log(miss.prod(0))
             slope = side * (wrong / miss) * np.float32(rate)
             for part, chosen in ((slope * unsure, weights[0]), (slope * sure, weights[1])):
                 for w, vote in zip(chosen[..., :n], each):
                     w += part * vote
-    result = np.bincount(text, total, len(end))
     spelled = 256 - int((model.symbols != OTHER).sum())  # a byte without a symbol of its own is any of these
-    others = np.concatenate([[0], np.cumsum(stream == OTHER)])
-    result -= (others[end] - others[start[:-1]]) * np.log(spelled)
-    return result / _LOG10
+    each_symbol[stream == OTHER] -= np.log(spelled)
+    return np.concatenate([[0], np.cumsum(each_symbol, dtype=np.float64)]) / _LOG10
+
+
+def word_log10(found: Tokens, texts: int, start: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Log10 probability of each word with the sign after it, from the sums over a symbol stream."""
+    begun = np.concatenate([[0], np.cumsum(found.end - found.start + 1)])
+    place = start[found.text] + begun[:-1] - begun[per_text(found.text, texts)[found.text]]
+    return total[place + found.end - found.start + 1] - total[place]
+
+
+def look_up(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word or phrase is a frequent one, and its count if so, or else 0."""
+    if not len(model.words):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    near = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
+    known = model.words[near] == hashes
+    return known, np.where(known, model.counts[near], 0)
 
 
 def score(docs: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
@@ -261,9 +305,7 @@ def score(docs: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
                 texts = len(offsets) - 1
                 found = tokens(data, offsets, lower=True)
                 stream, start = symbol_stream(_lower(data), found, texts, model.symbols)
-                near = np.minimum(np.searchsorted(model.words, found.hash), max(0, len(model.words) - 1))
-                known = model.words[near] == found.hash if len(model.words) else np.zeros(len(near), bool)
-                count = np.where(known, model.counts[near] if len(model.words) else 0, 0)
+                known, count = look_up(model, found.hash)
                 base = np.bincount(found.text, np.where(known, np.log10(count + 1) - smooth, 0), texts)
                 seen = np.bincount(found.text, known, texts) + (model.ends > 0)
                 row = np.asarray(batch.column("row").slice(first, texts), np.int64)
@@ -272,25 +314,39 @@ def score(docs: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
                 text, word = found.text[other], found.hash[other].view(np.int64)
                 begins = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (word[1:] != word[:-1])])[: len(word)])
                 times = np.diff(np.concatenate([begins, [len(word)]]))
-                ids = batch.column("doc_id").slice(first, texts)
-                held = batch.column("held_out").slice(first, texts)
+                total = summed_log10(stream, start, model)
+                score = total[start[1:] - LEAD] - total[start[:-1]]
+                # A phrase's share of the score is log10(count * by + DOUBT), less the same of the words before it.
+                place, before, phrase = phrases(found)
+                by = 10 ** np.minimum(-word_log10(found, texts, start, total)[place], 280)
+                key, owner = np.concatenate([phrase, before]), np.tile(found.text[place], 2)
+                by, sign = np.concatenate([by, np.ones(len(by))]), np.repeat([1, -1], len(place))
+                known, count = look_up(model, key)
+                score += np.bincount(owner, np.where(known, sign * np.log10(count * by + DOUBT), 0), texts)
+                ids, held = (batch.column(name).slice(first, texts) for name in ("doc_id", "held_out"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), pa.array(mix(row.view(np.uint64)).view(np.int64)), pa.array(np.zeros(texts, np.int64)), ids, held,
+                    [pa.array(row), pa.array(mix(row.view(np.uint64)).view(np.int64)), pa.array(np.zeros(texts, np.int64)),
+                     pa.nulls(texts, pa.float64()), ids, held,
                      pa.array(np.bincount(found.text, minlength=texts) + 1), pa.array(seen.astype(np.int64)),
-                     pa.array(base + np.log10(model.ends + 1) - smooth), pa.array(mixed_log10(stream, start, model))], names=names)
-                none = lambda kind: pa.nulls(len(begins), kind)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[text[begins]]), pa.array(word[begins]), pa.array(times), none(pa.int64()), none(pa.bool_()),
-                     none(pa.int64()), none(pa.int64()), none(pa.float64()), none(pa.float64())], names=names)
-
-    names = ["row", "word", "times", "doc_id", "held_out", "n_tokens", "known", "base", "score"]
-    kinds = "row long, word long, times long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double"
-    # A row per text, and one for each of its rare words (times > 0), which look up their counts.
+                     pa.array(base + np.log10(model.ends + 1) - smooth), pa.array(score)], names=names)
+                yield looked_up_later(row[text[begins]], word[begins], times, pa.nulls(len(begins), pa.float64()))
+                yield looked_up_later(row[owner[~known]], key[~known].view(np.int64), sign[~known], pa.array(by[~known]))
+
+    def looked_up_later(row: np.ndarray, word: np.ndarray, times: np.ndarray, by: pa.Array) -> pa.RecordBatch:
+        none = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(word), pa.array(times), by, *none], names=names)
+
+    names = ["row", "word", "times", "by", "doc_id", "held_out", "n_tokens", "known", "base", "score"]
+    kinds = ("row long, word long, times long, by double, doc_id long, held_out boolean, n_tokens long, known long, "
+             "base double, score double")
+    # A row per text, one for each of its rare words (times > 0), and one for each rare phrase (``by`` is set).
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         "held_out", "text").mapInArrow(run, kinds)
-    looked_up = parts.join(rare, "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    return looked_up.groupBy("row").agg(
+    found = parts.join(rare, "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    of_word = lambda value: F.sum(F.when(F.col("by").isNull(), value).otherwise(0))
+    of_phrase = F.col("times") * F.log10(F.col("count") * F.col("by") + DOUBT)
+    return found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("known") + F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0))).alias("n_known"),
-        (F.max("base") + F.sum(F.col("times") * (F.log10(F.col("count") + 1) - smooth))).alias("base_score"),
-        F.max("score").alias("score")).drop("row")
+        (F.max("known") + of_word(F.when(F.col("count") > 0, F.col("times")).otherwise(0))).alias("n_known"),
+        (F.max("base") + of_word(F.col("times") * (F.log10(F.col("count") + 1) - smooth))).alias("base_score"),
+        (F.max("score") + F.coalesce(F.sum(of_phrase), F.lit(0.0))).alias("score")).drop("row")

@@ -353,6 +353,49 @@ def test_decisions_of_all_next_symbols_sum_to_one():
     assert (10.0**logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("most_words", [1, 2_000_000])
+def test_score_adds_phrase_counts_to_mixed_predictors(spark, most_words):
+    draw = random.Random(12)
+    vocabulary = [*_words(draw, 12).split(), "extraordinary", "Administration", "überraschungen"]
+    lists = [draw.choices(vocabulary, k=draw.randint(0, 30)) for _ in range(120)] + [["extraordinary"], ["administration", "a"], []]
+    rows = [(i, " ".join(words), i % 3 == 0) for i, words in enumerate(lists)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    model, rare = language_model.learn(docs.where("NOT held_out"), context_bits=12, most_words=most_words)
+    found = {r["doc_id"]: r["score"] for r in language_model.score(docs, model, rare).collect()}
+
+    def after_long(words):
+        words = [w.lower() for w in words]
+        for i in range(1, len(words)):
+            if len(words[i - 1].encode()) >= language_model.LONG:
+                yield i, tuple(words[max(0, i - 2) : i]), (words[i], i == len(words) - 1)
+
+    seen, before = Counter(), Counter()
+    for (_, _, held), words in zip(rows, lists):
+        for _, context, word in after_long(words) if not held else ():
+            seen[context, word] += 1
+            before[context] += 1
+    for (doc, text, _), words in zip(rows, lists):
+        data, offsets = utf8(pa.array([text.lower()]))
+        stream, start = language_model.symbol_stream(data, tokens(data, offsets), 1, model.symbols)
+        total = language_model.summed_log10(stream, start, model)
+        ends = np.cumsum([start[0], *(len(w.lower().encode()) + 1 for w in words)])
+        expected = total[start[1] - language_model.LEAD] - total[start[0]]
+        for i, context, word in after_long(words):
+            mixed = total[ends[i + 1]] - total[ends[i]]
+            share = (seen[context, word] + language_model.DOUBT * 10**mixed) / (before[context] + language_model.DOUBT)
+            expected += np.log10(share) - mixed
+        assert found[doc] == pytest.approx(expected, rel=1e-5)
+
+
+def test_language_model_of_odd_rows_and_of_nothing(odd):
+    docs = odd.withColumn("held_out", F.lit(None).cast("boolean"))
+    for known in (docs, docs.limit(0)):
+        model, rare = language_model.learn(known, context_bits=12)
+        found = language_model.score(docs, model, rare).collect()
+        assert len(found) == docs.count() and all(np.isfinite(r["score"]) and r["score"] < 0 for r in found)
+        assert language_model.score(docs.limit(0), model, rare).isEmpty()
+
+
 def test_signs_that_are_no_letters_have_no_language():
     assert [language.letters(text) for text in ("½ ² ① 12 _", None, "Ab½cd É")] == ["", "", "ab cd é"]
 
