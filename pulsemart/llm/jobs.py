@@ -27,7 +27,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when sources are mixed to weights 5, 2, 1."""
-    mixed = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"), carry=["doc_id"])
     return mixed.select("doc.doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "copies")
 

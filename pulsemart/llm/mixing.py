@@ -8,6 +8,8 @@ whose counts are added up first, so no source has to pass through one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,20 +51,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                most: float = 2.0, seed: int = 17) -> DataFrame:
+                most: float = 2.0, seed: int = 17, carry: Sequence[str] = ("*",)) -> DataFrame:
     """How often to take each document: ``doc`` (the row), size, source_size, target, copies.
 
-    ``docs`` needs doc_id, text and source. The mix holds about ``share`` times all words,
+    ``docs`` needs doc_id, text and source. ``doc`` holds the columns ``carry``, all unless told
+    otherwise; without the text, the shuffles move only a few numbers for each document. The mix holds about ``share`` times all words,
     split by ``source_targets``. Documents of a source are taken floor(r) or ceil(r) times,
     with r its target over its size; as they line up by size, the words taken differ
     from the target by little more than one document. Texts without words are handled alike.
     The same rows and ``seed`` always give the same mix. A source without words isn't taken.
     """
-    size = word_count(F.col("doc.text"))
-    rows = docs.select(F.struct("*").alias("doc")).select(
-        "doc", size.alias("size"), F.col("doc.source").isNotNull().alias("has"),
-        F.coalesce(F.col("doc.source").cast("string"), F.lit("")).alias("name"),
-        F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)).alias("draw"))
+    rows = docs.select(
+        F.struct(*carry).alias("doc"), word_count(F.col("text")).alias("size"), F.col("source").isNotNull().alias("has"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("name"),
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
     # About as many chunks as a chunk has rows: both the chunks' and the rows' sums stay short.
     spread = max(1, round(docs.count() ** 0.5 / 8))
     rows = (rows.withColumn("class", F.floor(F.log2(F.col("size") + 1) * 4).cast("int"))

@@ -114,7 +114,7 @@ def fit(ids: list[np.ndarray], labels: np.ndarray, bits: int = 20, factors: int
 
 def learn_toxicity(labelled: DataFrame, max_texts: int = 10_000, bits: int = 20) -> Model:
     """Fit on at most ``max_texts`` rows of ``labelled`` (text, toxic), those with the
-    smallest text hash. Rows with a NULL label take no part. The tasks turn texts into
+    smallest text hash. Rows with a NULL label take no part, and a text repeated with the same label counts once. The tasks turn texts into
     hashed terms; the driver gets only these, of the sample."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,13 +123,14 @@ def learn_toxicity(labelled: DataFrame, max_texts: int = 10_000, bits: int = 20)
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int32())), batch.column("toxic")],
                                              names=["ids", "toxic"])
 
-    known = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    hashed = F.xxhash64("text")
-    count = known.count()
+    known = labelled.where("toxic IS NOT NULL").select(
+        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("order"))
+    count = known.select("order", "toxic").distinct().count()
     if count > max_texts:  # a hash threshold needs no sort; the slack covers uneven hashes
         limit = int((min(1.0, max_texts * 1.1 / count) * 2 - 1) * (2**63 - 1))
-        known = known.where(hashed <= F.lit(limit))
-    rows = known.orderBy(hashed).limit(max_texts).mapInArrow(run, "ids array<int>, toxic int").toArrow()
+        known = known.where(F.col("order") <= F.lit(limit))
+    different = known.dropDuplicates(["order", "toxic"]).orderBy("order", "toxic").limit(max_texts)
+    rows = different.mapInArrow(run, "ids array<int>, toxic int").toArrow()
     ids = [np.asarray(x.values) for x in rows.column("ids")]
     return fit(ids, np.asarray(rows.column("toxic"), dtype=np.int64), bits)
 

@@ -83,6 +83,14 @@ def test_targets_share_what_full_sources_leave(spark):
     assert found == {"a": 200, "": 20, "b": pytest.approx(1963.333, abs=0.01), "c": pytest.approx(981.667, abs=0.01)}
 
 
+def test_columns_that_the_mix_carries_change_nothing_else(odd):
+    slim = mixing.mix_sources(odd, carry=["doc_id"])
+    assert slim.schema["doc"].dataType.names == ["doc_id"]
+    columns = ["doc.doc_id", "size", "source_size", "target", "copies"]
+    whole = mixing.mix_sources(odd).select(*columns)
+    assert sorted(map(str, slim.select(*columns).collect())) == sorted(map(str, whole.collect()))
+
+
 def test_mixing_odd_rows(odd):
     assert mixing.mix_sources(odd).count() == odd.count()
     assert mixing.mixed_documents(odd).columns == odd.columns
@@ -242,6 +250,14 @@ def test_toxicity_of_odd_rows(odd, spark):
     assert toxicity.learn_toxicity(labelled.limit(0)).bias == 0
 
 
+def test_copies_of_a_text_do_not_fill_the_sample_of_labels(spark):
+    texts = [f"mild words number {i}" for i in range(30)] + [f"nasty words number {i}" for i in range(30)]
+    rows = [(text, int(i >= 30)) for i, text in enumerate(texts)] + [("copied mild words", 0)] * 3000 + [("unlabelled", None)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), max_texts=61, bits=12)
+    scored = toxicity.score_toxicity(spark.createDataFrame([("mild",), ("nasty",)], "text string"), model).collect()
+    assert scored[0]["toxicity"] < 0.5 < scored[1]["toxicity"]
+
+
 # --- personal data -----------------------------------------------------------------------------
 
 def test_shift_is_one_round_tour():
