@@ -128,18 +128,28 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes and their counts, from those of several blocks."""
+    word, count = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(word)
+    word, count = word[order], count[order]
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    return word[first], np.add.reduceat(count, first) if len(first) else count
+
+
 def _count_words(docs: DataFrame) -> DataFrame:
     """``word`` (a hash, or a byte's value), ``kind`` (``WORD``, ``BYTE`` or ``PHRASE``) and ``count``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, runs, byte = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], np.zeros(256, np.int64)
-            for _, data, offsets in blocks(batch.column("text")):
+            none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            words, runs, byte = [none], [none], np.zeros(256, np.int64)
+            for _, data, offsets in blocks(batch.column("text"), 1 << 20):
                 found = tokens(data, offsets, lower=True)
-                words.append(found.hash)
-                runs.extend(phrases(found)[1:])
+                words.append(np.unique(found.hash, return_counts=True))
+                runs.append(np.unique(np.concatenate(phrases(found)[1:]), return_counts=True))
                 byte += np.bincount(_lower(data), minlength=256)
-            for kind, hashes in ((WORD, words), (PHRASE, runs)):
-                word, count = np.unique(np.concatenate(hashes), return_counts=True)
+            for kind, parts in ((WORD, words), (PHRASE, runs)):
+                word, count = _added_up(parts)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.full(len(word), kind, np.int8)),
                                                   pa.array(count)], names=names)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(np.full(256, BYTE, np.int8)), pa.array(byte)], names=names)
@@ -155,7 +165,7 @@ def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFram
         sizes = context_sizes(bits) << BITS
         seen, one = np.zeros(sizes.sum(), np.int32), np.int32(1)
         for batch in batches:
-            for _, data, offsets in blocks(batch.column("text"), 2 << 20):
+            for _, data, offsets in blocks(batch.column("text"), 1 << 20):
                 found = tokens(data, offsets)
                 stream, start = symbol_stream(_lower(data), found, len(offsets) - 1, symbols)
                 scored = np.ones(len(stream), bool)
@@ -169,7 +179,9 @@ def _count_contexts(docs: DataFrame, symbols: np.ndarray, bits: int) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part].astype(np.int64))],
                                              names=["slot", "count"])
 
-    return docs.select("text").mapInArrow(run, "slot int, count long").groupBy("slot").agg(F.sum("count").cast("float").alias("count"))
+    # A task's slots are distinct, so adding up before the shuffle would only cost time and memory.
+    counts = docs.select("text").mapInArrow(run, "slot int, count long").repartition("slot")
+    return counts.groupBy("slot").agg(F.sum("count").cast("float").alias("count"))
 
 
 def votes(counts: np.ndarray) -> np.ndarray:
@@ -270,7 +282,11 @@ def summed_log10(stream: np.ndarray, start: np.ndarray, model: Model, segment: i
                     w += part * vote
     spelled = 256 - int((model.symbols != OTHER).sum())  # a byte without a symbol of its own is any of these
     each_symbol[stream == OTHER] -= np.log(spelled)
-    return np.concatenate([[0], np.cumsum(each_symbol, dtype=np.float64)]) / _LOG10
+    del slots  # the sums need the room
+    total = np.zeros(len(stream) + 1)
+    np.cumsum(each_symbol, dtype=np.float64, out=total[1:])
+    total /= _LOG10
+    return total
 
 
 def word_log10(found: Tokens, texts: int, start: np.ndarray, total: np.ndarray) -> np.ndarray:
