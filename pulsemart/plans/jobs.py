@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.operators.calendar import dim_dates, dim_times
 from pulsemart.operators.incremental import filter_new_rows, high_water_mark
-from pulsemart.plans import analytics, incremental, serving, staging
+from pulsemart.plans import analytics, incremental, research, serving, staging
 from pulsemart.plans.pipeline import Warehouse
 from pulsemart.session import new_run_dir
 from pulsemart.sources import changelog, files, messages
@@ -301,3 +301,29 @@ def unusual_readings(spark: SparkSession, raw_dir: str) -> DataFrame:
 def predict_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How likely each activity is, given country, time of day and heart rate."""
     return analytics.predict_activity(Warehouse(spark, raw_dir).star)
+
+
+# --- studies ---------------------------------------------------------------------------------------
+
+def message_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fields that the device messages carry, with their JSON types and first and last arrival."""
+    return messages.message_fields(Warehouse(spark, raw_dir).raw.hr_messages)
+
+
+def release_readings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Readings for outside researchers, in which no person can be singled out by country, sex and age."""
+    wh = Warehouse(spark, raw_dir)
+    # Stored once: both the groups of persons and the released rows are taken from it.
+    readings = materialize(research.identified_readings(wh.fact, wh.dim_users, wh.dim_activities), f"{new_run_dir(spark, 'release')}/readings")
+    return research.release_readings(readings, research.current_traits(wh.raw.user_changes))
+
+
+def heart_rate_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What activity, country, sex, age and season each change in heart rate, the others held equal."""
+    return research.heart_rate_effects(Warehouse(spark, raw_dir).star)
+
+
+def figures_by_publication(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each month's average heart rate as every monthly publication gave it."""
+    wh = Warehouse(spark, raw_dir)
+    return research.figures_by_publication(wh.staged_readings, wh.staged_users, wh.staged_activities)
