@@ -1,7 +1,7 @@
-"""Secrets in texts: long opaque strings, judged by a random forest.
+"""Secrets in texts: strings that could be keys, tokens or passwords, judged by a random forest.
 
-A pattern finds every string that could be a key or a token. Most are none: long words,
-checksums, identifiers, placeholders. A forest trained on findings that people have
+A pattern finds every long opaque string, and shorter ones where a password stands: after a name for one, or in
+an address. Most are none: long words, checksums, identifiers, placeholders. A forest trained on findings that people have
 labelled tells them apart by the string and by what stands around it. All of it runs as
 Spark SQL functions and Spark ML, without Python in the tasks.
 """
@@ -17,17 +17,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemart.llm.components import stored
+from pulsemart.session import new_run_dir
+
 #: A whole run of at least 16 characters as keys and tokens have them.
-CANDIDATE = r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
+LONG_RUN = r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
+#: What is assigned to a name for a secret, from 6 characters on. The first condition only saves time.
+ASSIGNED = (r"(?<=[=:]\s{0,2}[\"'`]?)(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[\"']?\s{0,2}[=:]\s{0,2}[\"'`]?)"
+            r"[^\s\"'`<>,;]{5,}[^\s\"'`<>,;.)]")
+#: The password in an address such as scheme://user:password@host.
+IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{4,}+(?=@)"
+CANDIDATE = f"{IN_ADDRESS}|{ASSIGNED}|{LONG_RUN}"
 #: Characters before and after a candidate that count as its surroundings.
 BEFORE, AFTER = 48, 16
 #: Words that name a secret, words that name other opaque strings, and words for made-up ones.
 SECRET_WORDS = "token|secret|passw|api.?key|access.?key|private.?key|auth|bearer|credential"
-OTHER_WORDS = "commit|revision|sha\\d*|md5|hash|checksum|digest|uuid|guid|etag|integrity|\\bid\\b"
-SAMPLE_WORDS = "example|sample|test|dummy|fixture|mock|placeholder|your|docs?\\b"
+OTHER_WORDS = "commit|revision|sha\\d*|md5|hash|checksum|digest|uuid|guid|etag|integrity|\\bid\\b|data:|base64"
+SAMPLE_WORDS = "example|sample|test|dummy|fixture|mock|placeholder|your|change.?me|docs?\\b"
+#: A secret word that names the finding itself, not just something near it.
+NAMED = f"(?:{SECRET_WORDS}|pwd|passphrase)[\\w.-]*[\"'\\])]*\\s*(?:=>|[=:]|\\s)\\s*(?:bearer\\s+)?[\"'`(]?$"
+#: Code that reads a secret from elsewhere instead of holding it.
+LOOKUP = "^[$%{(*]|\\benv|\\("
 
 FEATURES = ("length", "digits", "capitals", "signs", "distinct", "runs", "usual_pairs", "covered", "assigned",
-            "secret_word", "other_word", "sample_word", "sample_path", "depth")
+            "named", "in_address", "lookup", "secret_word", "other_word", "sample_word", "sample_path", "depth")
 
 
 class Vocabulary(NamedTuple):
@@ -110,6 +123,7 @@ def _with_features(findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "usual_pairs": share(f"(?={vocabulary.pairs})", low),
         "covered": 1 - F.length(F.regexp_replace(low, vocabulary.words, "")) / size,
         "assigned": near("before", "[=:]\\s*[\"'`]?$"),
+        "named": near("before", NAMED), "in_address": near("before", "://[^\\s/]*:$"), "lookup": near("finding", LOOKUP),
         "secret_word": near("before", SECRET_WORDS), "other_word": near("before", OTHER_WORDS),
         "sample_word": F.greatest(near("before", SAMPLE_WORDS), near("finding", SAMPLE_WORDS), near("after", SAMPLE_WORDS)),
         "sample_path": near("path", SAMPLE_WORDS),
@@ -120,15 +134,28 @@ def _with_features(findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return VectorAssembler(inputCols=[f"feature {name}" for name in FEATURES], outputCol="features").transform(rows)
 
 
+def sample_findings(labelled: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` different findings with a label, those with the smallest hash; NULL findings and labels are left out.
+
+    Repeated findings count once (as a secret only if every copy is one). A threshold on the hash comes before the
+    shuffle, so that no task gets more of a larger table.
+    """
+    same = ["finding", "before", "after"]
+    known = labelled.where("finding IS NOT NULL AND secret IS NOT NULL").withColumn("place", F.xxhash64(*same))
+    count = known.agg(F.approx_count_distinct("place", 0.02)).first()[0]
+    if count > most:  # the slack covers the estimate and uneven hashes
+        known = known.where(F.col("place") <= F.lit(int((min(1.0, most * 1.2 / count) * 2 - 1) * (2**63 - 1))))
+    return (known.groupBy("place", *same).agg(F.min(F.struct("secret", "path")).alias("first"))
+            .orderBy("place", *same).limit(most).select(*same, "first.*"))
+
+
 def train(labelled: DataFrame, vocabulary: Vocabulary, most_findings: int = 20_000, trees: int = 40,
           depth: int = 8, seed: int = 5) -> Judge:
     """Fit the forest on findings with a label: finding, before, after, path, secret (0 or 1).
 
-    At most ``most_findings`` are used, those with the smallest hash; rows with a NULL finding
-    or label take no part.
+    At most ``most_findings`` are used (see ``sample_findings``). They are stored once, since every pass of the training reads them.
     """
-    known = labelled.where("finding IS NOT NULL AND secret IS NOT NULL")
-    known = known.orderBy(F.xxhash64("finding", "before", "after"), "finding").limit(most_findings)
+    known = stored(sample_findings(labelled, most_findings), f"{new_run_dir(labelled.sparkSession, 'secrets')}/findings")
     rows = _with_features(known, vocabulary).select("features", F.col("secret").cast("double").alias("secret"))
     count, share = rows.agg(F.count("*"), F.avg("secret")).first()
     if not count or share in (0.0, 1.0):
