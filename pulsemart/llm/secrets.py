@@ -22,12 +22,13 @@ from pulsemart.session import new_run_dir
 
 #: A whole run of at least 16 characters as keys and tokens have them.
 LONG_RUN = r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
-#: What is assigned to a name for a secret, from 6 characters on. The first condition only saves time.
+#: What is assigned to a name for a secret, from 6 characters on. Its first condition only saves time.
 ASSIGNED = (r"(?<=[=:]\s{0,2}[\"'`]?)(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[\"']?\s{0,2}[=:]\s{0,2}[\"'`]?)"
             r"[^\s\"'`<>,;]{5,}[^\s\"'`<>,;.)]")
 #: The password in an address such as scheme://user:password@host.
 IN_ADDRESS = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{4,}+(?=@)"
-CANDIDATE = f"{IN_ADDRESS}|{ASSIGNED}|{LONG_RUN}"
+#: Both stand after one of a few signs, which is quick to see at every other place.
+CANDIDATE = f"(?<=[=:\\s\"'`])(?:{IN_ADDRESS}|{ASSIGNED})|{LONG_RUN}"
 #: Characters before and after a candidate that count as its surroundings.
 BEFORE, AFTER = 48, 16
 #: Words that name a secret, words that name other opaque strings, and words for made-up ones.
