@@ -57,6 +57,18 @@ def test_top_k_equals_brute_force_with_ties_and_unusable_vectors(spark):
     assert vector_search.top_k(table.limit(0), table).count() == 0
 
 
+def test_top_k_broadcasts_no_vectors_and_keeps_large_scores_exact(spark):
+    rows = [(i, [2**30 + i, 2**30 - i * i]) for i in range(40)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = vector_search.top_k(table, table, k=3, rows_per_tile=8, queries_per_tile=4, block=1)
+    wanted = []
+    for q, v in rows:
+        best = sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q)[:3]
+        wanted += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, got.collect())) == sorted(wanted)
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 # --- mixing ------------------------------------------------------------------------------------
 
 def test_mix_comes_near_targets_and_reruns_agree(spark):
