@@ -262,6 +262,17 @@ def test_toxicity_of_odd_rows(odd, spark):
     assert toxicity.learn_toxicity(labelled.limit(0)).bias == 0
 
 
+def test_toxicity_is_learned_alike_from_hashes_made_before_the_join(spark):
+    # Made-up texts; every fourth counts as toxic.
+    docs = spark.createDataFrame([(i, f"{'vile' if i % 4 == 0 else 'kind'} words {i % 50}") for i in range(200)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text")).join(labels, "doc_id")
+    one = toxicity.learn_toxicity(docs.join(labels, "doc_id"), max_texts=60, bits=12)
+    two = toxicity.learn_toxicity(hashed, max_texts=60, bits=12, text_hash="text_hash")
+    assert one.bias == two.bias != 0
+    assert np.array_equal(one.weight, two.weight) and np.array_equal(one.vector, two.vector)
+
+
 def test_copies_of_a_text_do_not_fill_the_sample_of_labels(spark):
     texts = [f"mild words number {i}" for i in range(30)] + [f"nasty words number {i}" for i in range(30)]
     rows = [(text, int(i >= 30)) for i, text in enumerate(texts)] + [("copied mild words", 0)] * 3000 + [("unlabelled", None)]
