@@ -16,6 +16,7 @@ driver.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -91,7 +92,18 @@ def matches_regex(text: Callable[[], Column], pattern: str, name: str) -> Check:
 
 def matches_like(col: str, pattern: str, name: str) -> Check:
     """Text not matching a SQL LIKE pattern over its whole length; NULL passes."""
-    return row_check(name, lambda: ~F.col(col).like(pattern))
+    return row_check(name, lambda: ~F.col(col).rlike(like_regex(pattern)))
+
+
+def like_regex(pattern: str) -> str:
+    """A regular expression for the texts that a LIKE pattern matches.
+
+    Its wildcards try the shortest text first. LIKE's own try the longest, which takes several times as
+    long on a pattern with many of them.
+    """
+    wild = {"%": ".*?", "_": "."}
+    parts = re.findall(r"\\.|[^\\]", pattern, re.DOTALL)
+    return r"(?s)\A" + "".join(wild.get(part) or re.escape(part[-1]) for part in parts) + r"\z"
 
 
 def length_equals(col: str, n: int, name: str) -> Check:
