@@ -192,6 +192,31 @@ def test_profiles_pass_all_similar_texts():
     assert passed[similar].all() and not passed.all()
 
 
+def test_texts_a_little_too_different_are_told_apart_without_aligning_them(monkeypatch):
+    rng = np.random.default_rng(5)
+    first = rng.integers(0, 50, 400)
+    changed = lambda words, share: np.where(rng.random(len(words)) < share, rng.integers(0, 50, len(words)), words).astype(np.uint32)
+    codes = [changed(first, 0.18) for _ in range(60)]
+    codes += [changed(code, 0.1) for code in codes[:5]]
+    everything, aligned = np.arange(len(codes)), []
+    wanted = {(a, b) for b in everything for a in range(b) if near_duplicates.similar(codes[a].tolist(), codes[b].tolist(), 0.8)}
+    align = near_duplicates.similar
+    monkeypatch.setattr(near_duplicates, "similar", lambda a, b, similarity: aligned.append(1) or align(a, b, similarity))
+    links = near_duplicates.joining_links(codes, list(everything), everything, everything, 0.8, lambda a, b: a < b)
+    assert set(links) == wanted == {(i, 60 + i) for i in range(5)}
+    assert len(aligned) < 100  # of 2,080 pairs
+
+
+def test_enough_word_pairs_are_left_in_similar_texts():
+    rng = np.random.default_rng(6)
+    for _ in range(400):
+        a = rng.integers(0, 6, rng.integers(0, 40)).astype(np.uint32)
+        b = np.delete(a, rng.integers(0, max(1, len(a)), rng.integers(0, 4))) if len(a) else a
+        b = np.where(rng.random(len(b)) < 0.15, 9, b).astype(np.uint32)
+        if near_duplicates.similar(a.tolist(), b.tolist(), 0.7):
+            assert near_duplicates.enough_pairs(near_duplicates.word_pairs(a), near_duplicates.word_pairs(b), 0.7)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     assert near_duplicates.duplicate_classes(odd).count() == odd.count()
     assert near_duplicates.drop_near_duplicates(odd).count() == odd.select(F.coalesce("text", F.lit(""))).distinct().count()
